@@ -323,4 +323,38 @@ def q_store_vs_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- streaming ------------------------------------------------------------------
+
+def q_stream_ingest_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored responses into a new trade table until all have arrived; return the table."""
+    from aptfeed.streaming.jobs import read_response_stream, stream_ingest
+
+    run = new_run_dir(spark, "stream-ingest")
+    source = read_response_stream(spark, folder, "feed_responses.parquet")
+    target = os.path.join(run, "apt_trades")
+    queries = stream_ingest(
+        source, tb.region_codes(spark, folder), target, os.path.join(run, "rejects"),
+        os.path.join(run, "checkpoint"), trigger={"availableNow": True},
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(target).select(*TRADE_COLUMNS)
+
+
+def q_stream_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored responses into coverage snapshots; return the newest snapshot."""
+    from aptfeed.streaming.jobs import latest_snapshot, read_response_stream, stream_coverage
+
+    run = new_run_dir(spark, "stream-coverage")
+    source = read_response_stream(spark, folder, "feed_responses.parquet")
+    table = os.path.join(run, "snapshots")
+    stored = tb.coverage_status(spark, folder)
+    q = stream_coverage(
+        source, tb.region_codes(spark, folder), stored, table,
+        os.path.join(run, "checkpoint"), trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    return latest_snapshot(spark, table, scan_coverage_frame(stored))
+
+
 __all__ = [name for name in dir() if name.startswith("q_")] + ["ENDPOINT", "END_MONTH", "LOAD_TIME", "F", "TRADE_COLUMNS"]
