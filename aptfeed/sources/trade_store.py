@@ -23,6 +23,10 @@ class JdbcTable:
     url: str
     table: str
     properties: dict = field(default_factory=dict)
+    # Identifier quote of the database: '"' in standard SQL, '`' for MySQL.
+    quote: str = '"'
+    # Extra writer options, such as ``createTableColumnTypes`` for a new table.
+    write_options: dict = field(default_factory=dict)
 
 
 def range_predicates(column: str, bounds: list[str]) -> list[str]:
@@ -56,7 +60,8 @@ def read_trade_table(
     with one partition per predicate (default: one per trade year).
     """
     if isinstance(source, JdbcTable):
-        preds = predicates or range_predicates("trade_date", year_bounds())
+        column = f"{source.quote}trade_date{source.quote}"
+        preds = predicates or range_predicates(column, year_bounds())
         df = spark.read.jdbc(source.url, source.table, predicates=preds, properties=dict(source.properties))
         lower = {c.lower(): c for c in df.columns}
         return df.select(*[F.col(lower[c.lower()]).cast("string").alias(c) for c in TRADE_COLUMNS])
@@ -71,6 +76,7 @@ def append_trades(trades: DataFrame, target: str | JdbcTable) -> None:
     """
     out = trades.select(*TRADE_COLUMNS)
     if isinstance(target, JdbcTable):
-        out.write.mode("append").jdbc(target.url, target.table, properties=dict(target.properties))
+        props = {**target.properties, **target.write_options}
+        out.write.mode("append").jdbc(target.url, target.table, properties=props)
     else:
         out.write.mode("append").parquet(target)
