@@ -115,16 +115,34 @@ def item_fields(parsed: Column | str = "_item") -> list[Column]:
     return [empty_to_null(F.element_at(src.getField(tag), 1)).alias(name) for tag, name in ITEM_TAGS]
 
 
+def spread_for_parse(responses: DataFrame) -> DataFrame:
+    """Spread responses over the cluster's cores before the CPU-heavy XML parse.
+
+    A large store already scans as many partitions as there are cores, and is
+    returned unchanged; only a store with fewer scan partitions (a few large
+    files) is redistributed round-robin so every core parses. Streams are left
+    to their source's partitioning.
+    """
+    if responses.isStreaming:
+        return responses
+    want = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(want) if responses.rdd.getNumPartitions() < want else responses
+
+
 def extract_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Responses to item rows with their raw fields (``item_xml`` dropped).
 
     Rows sharing a ``resp_id`` are not merged here; callers that count rows
-    de-duplicate on ``resp_id, item_no`` where it matters. The item is parsed
-    once into a column that the field projection then reads, so the parse is
-    never repeated per field.
+    de-duplicate on ``resp_id, item_no`` where it matters. Items are parsed in
+    the generator's input (one ``from_xml`` per item inside ``transform``),
+    so the parse happens once per item: later filters on the fields stop at
+    the generator and cannot drag the parse into a second evaluation.
     """
     keep = keep or ["resp_id", "req_code", "deal_ymd"]
-    items = explode_items(with_document_checks(responses.where(F.col("http_status") == 200)), keep)
-    return items.select(*keep, "item_no", parse_item().alias("_item")).select(
-        *keep, "item_no", *item_fields()
+    checked = with_document_checks(spread_for_parse(responses.where(F.col("http_status") == 200)))
+    parsed = F.transform("item_xml", lambda x: parse_item(x))
+    return (
+        checked.select(*keep, F.posexplode_outer(parsed).alias("_pos", "_item"))
+        .where(F.col("_pos").isNotNull())
+        .select(*keep, (F.col("_pos") + 1).cast("int").alias("item_no"), *item_fields("_item"))
     )
