@@ -74,8 +74,8 @@ def ingest_trades(
     """Stored responses to ``(trades, rejects)``.
 
     ``on_error='quarantine'`` rejects only failing items. ``'drop_response'``
-    also drops every trade of a response with any failing item, as the
-    original collector did; rejects are the same in both modes.
+    is the strict mode: one failing item also drops every other trade of its
+    response. Rejects are the same in both modes.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
