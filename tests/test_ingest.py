@@ -108,3 +108,11 @@ def test_lookup_is_broadcast_and_python_free(spark):
     plan = trades._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_each_document_and_item_is_parsed_once(spark):
+    from aptfeed.plans.ingest import run_trades
+
+    f = feed(spark, [(1, 11110, "202001", 200, body(item(), item(lot=None)))])
+    plan = run_trades(f, dim(spark)).where("trade_date IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_xml(") == 2
