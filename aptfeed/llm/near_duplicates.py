@@ -110,7 +110,9 @@ def _full_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, width: int)
             for a, b in chunks(texts):
                 yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [s.tobytes() for s in shingle_sets(texts[a:b], width)]})
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # The ids grow with the documents, so they are never broadcast.
+    rows = rows.join(ids.hint("merge"), "id", "left_semi")
     return rows.mapInPandas(full, "id long, shingles binary")
 
 
@@ -155,4 +157,4 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **how) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest key; rows with a null key stay."""
     dropped = near_duplicate_groups(docs, key, **how).where("id <> component_id").select(F.col("id").alias("_dropped"))
-    return docs.join(dropped, docs[key] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped.hint("merge"), docs[key] == F.col("_dropped"), "left_anti")
