@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aptfeed.llm import decontaminate, mixing, near_duplicates, token_files, toxicity
+from aptfeed.llm import (
+    common_lines,
+    decontaminate,
+    main_text,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    secrets,
+    similar_vectors,
+    token_files,
+    toxicity,
+)
 from aptfeed.session import new_run_dir
 from aptfeed.sources.tables import read_table
 
@@ -69,3 +80,50 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.with_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")), to="score")
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label, and the group of each."""
+    found = similar_vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that five sources or more have."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return common_lines.without_common_lines(docs)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    text, cut = F.coalesce("text", F.lit("")), F.col("repeats")
+    size = F.octet_length(text).cast("long")
+    kept = F.coalesce(cut["kept"], text.cast("binary"))
+    return repeated_passages.without_repeats(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length(kept)).alias("n_removed"),
+        F.coalesce(F.size(cut["spans"]), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document."""
+    docs = secrets.with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return docs.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = main_text.with_main_text(read_table(spark, folder, "pages"), to="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
