@@ -124,6 +124,17 @@ def _recurring(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) != 0).groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column)
 
 
+def _with_copies(rows: DataFrame, column: str, place: str) -> DataFrame:
+    """``rows`` with ``all``, true where the hash in ``column`` recurs, and ``open``.
+
+    What recurs as a whole is settled, but may share strings with rows that are not.
+    So one row of each such hash stays open, for the others to be compared with.
+    """
+    copies = rows.where(F.col(column) != 0).groupBy(column).agg(F.count("*").alias("n"), F.min(F.struct("row", place)).alias("one"))
+    rows = rows.join(copies.where("n > 1").drop("n"), column, "left")
+    return rows.withColumn("all", F.col("one").isNotNull()).withColumn("open", ~F.col("all") | (F.struct("row", place) == F.col("one"))).drop("one")
+
+
 def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
     """``row`` and ``covered``: for each text with repeated passages, the bytes they cover as structs ``a``, ``b``, unmerged."""
 
@@ -146,19 +157,15 @@ def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
     whole = docs.select(F.col(row).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     long = whole.where(F.octet_length("text") >= LENGTH)
     anchors = stored(long.mapInPandas(find, "row long, at long, first long, last long, gram long, around long"), "anchors")
-    known = anchors.join(_recurring(anchors, "gram"), "gram")
-    known = stored(known.join(_recurring(anchors, "around").withColumn("all", F.lit(True)), "around", "left"), "anchors")
-
-    # Rows with equal keys and texts are one here: each of their strings recurs in any case, and is found by its surroundings.
-    open_ = known.where("all is null").groupBy("row").agg(F.flatten(F.collect_set(F.array("at", "first", "last"))).alias("anchors"))
+    known = stored(_with_copies(anchors.join(_recurring(anchors, "gram"), "gram"), "around", "at"), "anchors")
+    open_ = known.where("open").groupBy("row").agg(F.flatten(F.collect_set(F.array("at", "first", "last"))).alias("anchors"))
     parts = long.join(open_.hint("merge"), "row").mapInPandas(
         divide, "row long, first long, last long, share long, cover long, each array<long>"
     )
     parts = stored(parts, "parts")
-    shared = parts.join(_recurring(parts, "share"), "share")
-    shared = shared.join(_recurring(parts, "cover").withColumn("all", F.lit(True)), "cover", "left")
-    shared = stored(shared.select("row", "first", "last", "all", F.when(F.col("all").isNull(), F.col("each")).alias("each")), "parts")
-    strings = shared.where("all is null").select("row", "first", F.posexplode("each").alias("i", "string"))
+    shared = _with_copies(parts.join(_recurring(parts, "share"), "share"), "cover", "first")
+    shared = stored(shared.select("row", "first", "last", "all", F.when(F.col("open"), F.col("each")).alias("each")), "parts")
+    strings = shared.where("each is not null").select("row", "first", F.posexplode("each").alias("i", "string"))
     single = strings.join(_recurring(strings, "string"), "string").select("row", (F.col("first") + F.col("i")).alias("first"))
 
     ranges = (
