@@ -14,7 +14,7 @@ a hash that many texts have is summed up before it is sent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from aptfeed.llm.shingles import chunks
 from aptfeed.llm.storage import stored
 
 LENGTH = 400
-GRAM = 32
+GRAM = 128
 PART = 24  # strings of a range at the second step
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -95,13 +95,16 @@ def _anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, at - base, first - base, last - base, gram[at].view(np.int64), around.view(np.int64)
 
 
-def _parts(texts: list[bytes], anchors: list[np.ndarray]) -> pd.DataFrame:
-    """The strings of each anchor (place, first and last start) in ranges: what they share, what they cover, and each string's hash."""
+def _placed(texts: list[bytes], places: list[np.ndarray]) -> tuple[Hashes, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the joined texts, their starts, and the rows of ``places`` with their text and moved to its start."""
     data, ends = _joined(texts)
-    hashes = Hashes(data)
-    rows = np.concatenate([a.reshape(-1, 3) for a in anchors])
-    text = np.repeat(np.arange(len(texts)), [len(a.reshape(-1, 3)) for a in anchors])
-    at, first, last = (rows + ends[text][:, None]).T
+    text = np.repeat(np.arange(len(texts)), [len(p) for p in places])
+    return Hashes(data), ends, text, (np.concatenate(places) + ends[text][:, None]).T
+
+
+def _parts(texts: list[bytes], anchors: list[np.ndarray]) -> pd.DataFrame:
+    """The strings of each anchor (place, first and last start) in ranges, with the hashes of what they share and cover."""
+    hashes, ends, text, (at, first, last) = _placed(texts, anchors)
     # A range is a run of PART distances from string start to anchor, so equal strings are in equal ranges.
     low, high = (at - last) // PART, (at - first) // PART
     times = high - low + 1
@@ -112,11 +115,17 @@ def _parts(texts: list[bytes], anchors: list[np.ndarray]) -> pd.DataFrame:
     inside = (a >= ends[text]) & (b + LENGTH <= ends[text + 1])
     cover = np.where(inside, hashes.of(np.where(inside, a, 0), np.where(inside, b + LENGTH, 0)) + number.astype(np.uint64), 0)
     first, last = np.maximum(a, first), np.minimum(b, last)
+    base = ends[text]
+    return pd.DataFrame({"text": text, "first": first - base, "last": last - base, "share": share.view(np.int64), "cover": cover.view(np.int64)})
+
+
+def _strings(texts: list[bytes], ranges: list[np.ndarray]) -> pd.DataFrame:
+    """The place and hash of each string that starts in a range (first and last start)."""
+    hashes, ends, text, (first, last) = _placed(texts, ranges)
     size = last - first + 1
+    text = np.repeat(text, size)
     start = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    each = np.split(hashes.of(start, start + LENGTH).view(np.int64), np.cumsum(size)[:-1])
-    base = ends[text]
-    return pd.DataFrame({"text": text, "first": first - base, "last": last - base, "share": share.view(np.int64), "cover": cover.view(np.int64), "each": each})
+    return pd.DataFrame({"text": text, "first": start - ends[text], "string": hashes.of(start, start + LENGTH).view(np.int64)})
 
 
 def _recurring(rows: DataFrame, column: str) -> DataFrame:
@@ -135,6 +144,23 @@ def _with_copies(rows: DataFrame, column: str, place: str) -> DataFrame:
     return rows.withColumn("all", F.col("one").isNotNull()).withColumn("open", ~F.col("all") | (F.struct("row", place) == F.col("one"))).drop("one")
 
 
+def _read_again(texts: DataFrame, places: DataFrame, columns: list[str], make: Callable, schema: str) -> DataFrame:
+    """What ``make`` finds at ``places`` in the texts of the same ``row``; only texts with places are read."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, found = batch["row"].to_numpy(), batch["text"].tolist()
+            for i, j in chunks(found):
+                at = [np.array(list(a), np.int64).reshape(-1, len(columns)) for a in batch["places"].iloc[i:j]]
+                out = make([t.encode() for t in found[i:j]], at)
+                out.insert(0, "row", ids[i:j][out.pop("text")])
+                yield out
+
+    by_text = places.groupBy("row").agg(F.flatten(F.collect_set(F.array(*columns))).alias("places"))
+    # The places grow with the texts, so they are never broadcast.
+    return texts.join(by_text.hint("merge"), "row").mapInPandas(read, schema)
+
+
 def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
     """``row`` and ``covered``: for each text with repeated passages, the bytes they cover as structs ``a``, ``b``, unmerged."""
 
@@ -145,28 +171,15 @@ def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
                 of, at, first, last, gram, around = _anchors([t.encode() for t in texts[i:j]])
                 yield pd.DataFrame({"row": ids[i:j][of], "at": at, "first": first, "last": last, "gram": gram, "around": around})
 
-    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, texts = batch["row"].to_numpy(), batch["text"].tolist()
-            for i, j in chunks(texts):
-                anchors = [np.array(list(a), np.int64) for a in batch["anchors"].iloc[i:j]]
-                out = _parts([t.encode() for t in texts[i:j]], anchors)
-                out.insert(0, "row", ids[i:j][out.pop("text")])
-                yield out
-
     whole = docs.select(F.col(row).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     long = whole.where(F.octet_length("text") >= LENGTH)
     anchors = stored(long.mapInPandas(find, "row long, at long, first long, last long, gram long, around long"), "anchors")
     known = stored(_with_copies(anchors.join(_recurring(anchors, "gram"), "gram"), "around", "at"), "anchors")
-    open_ = known.where("open").groupBy("row").agg(F.flatten(F.collect_set(F.array("at", "first", "last"))).alias("anchors"))
-    parts = long.join(open_.hint("merge"), "row").mapInPandas(
-        divide, "row long, first long, last long, share long, cover long, each array<long>"
-    )
+    parts = _read_again(long, known.where("open"), ["at", "first", "last"], _parts, "row long, first long, last long, share long, cover long")
     parts = stored(parts, "parts")
-    shared = _with_copies(parts.join(_recurring(parts, "share"), "share"), "cover", "first")
-    shared = stored(shared.select("row", "first", "last", "all", F.when(F.col("open"), F.col("each")).alias("each")), "parts")
-    strings = shared.where("each is not null").select("row", "first", F.posexplode("each").alias("i", "string"))
-    single = strings.join(_recurring(strings, "string"), "string").select("row", (F.col("first") + F.col("i")).alias("first"))
+    shared = stored(_with_copies(parts.join(_recurring(parts, "share"), "share"), "cover", "first"), "parts")
+    strings = stored(_read_again(long, shared.where("open"), ["first", "last"], _strings, "row long, first long, string long"), "strings")
+    single = strings.join(_recurring(strings, "string"), "string").select("row", "first")
 
     ranges = (
         known.where("all").select("row", "first", "last")
