@@ -90,7 +90,7 @@ class SubsequenceSVM:
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights.astype(np.float32), bias
 
-    def score(self, words: list[str], chunk: int = 50_000) -> np.ndarray:
+    def score(self, words: list[str], chunk: int = 10_000) -> np.ndarray:
         """The score of each word; -inf for one without a ``head``."""
         out = np.full(len(words), -np.inf)
         for first in range(0, len(words), chunk):

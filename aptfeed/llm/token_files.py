@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.llm.mph import PerfectHash
 from aptfeed.llm.storage import small_batches
-from aptfeed.llm.tokens import WordEncoder
+from aptfeed.llm.tokens import word_encoder
 
 NO_KEY = -(2**63)  # stands for a null key, which sorts first
 READ_BYTES = 32 << 20  # neighbouring documents are read together up to this size
@@ -50,7 +50,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
         shard = TaskContext.get().partitionId()

@@ -9,6 +9,7 @@ equals encoding the whole text in one call.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -65,3 +66,9 @@ class WordEncoder(dict):
         if not self._by_word or _LONG_GAP.search(text) or any(t in text for t in self._added):
             return self._whole(text)
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0"))) if "\0" not in text else self._whole(text)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, which all tasks of a worker process share."""
+    return WordEncoder(path)

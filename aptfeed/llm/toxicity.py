@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.llm.string_kernel import READ, SYMBOLS, SubsequenceSVM, head, symbols
 
-TRAIN_ROWS = 8_000  # labelled texts that are read for training, half of them toxic if there are as many
+TRAIN_ROWS = 4_000  # labelled texts that are read for training, half of them toxic if there are as many
 LANDMARKS = 256
 ROUNDS = 4
 NO_WORD = -4.0  # the score of a text without words
@@ -42,10 +42,11 @@ class ToxicityModel:
     words: SubsequenceSVM
     slope: float
     shift: float
+    known: dict[str, float] = field(default_factory=dict)  # word scores, kept between calls
 
-    def score(self, texts: list[str | None], known: dict[str, float] | None = None, most_known: int = 500_000) -> np.ndarray:
-        """Probabilities of toxicity; ``known`` keeps word scores between calls."""
-        known = {} if known is None else known
+    def score(self, texts: list[str | None], most_known: int = 500_000) -> np.ndarray:
+        """Probabilities of toxicity."""
+        known = self.known
         if len(known) > most_known:
             known.clear()
         found = [text_words(t) for t in texts]
@@ -86,11 +87,10 @@ def _first_choice(docs: list[list[int]], heads: list[str], toxic: np.ndarray) ->
 def fit_toxicity(texts: list[str | None], toxic: np.ndarray, seed: int = 3) -> ToxicityModel:
     """Train on texts and their labels (booleans). With one class only, every text scores that class's rate."""
     toxic = np.asarray(toxic, bool)
-    found = [text_words(t) for t in texts]
-    vocabulary = sorted(set().union(*found)) if found else []
+    number: dict[str, int] = {}
+    docs = [[number.setdefault(w, len(number)) for w in sorted(text_words(t)) if head(w)] for t in texts]
+    vocabulary = list(number)
     heads = [head(w) for w in vocabulary]
-    number = {w: i for i, w in enumerate(vocabulary) if heads[i]}
-    docs = [[number[w] for w in f if w in number] for f in found]
     if not number or toxic.all() or not toxic.any():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(SubsequenceSVM(np.zeros(SYMBOLS**4), 0.0), 0.0, float(np.log(rate / (1 - rate))))
@@ -152,9 +152,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
         for texts in batches:
             parts = [texts.iloc[i : i + 200].tolist() for i in range(0, len(texts), 200)]
-            yield pd.Series(np.concatenate([sent.value.score(p, known) for p in parts]) if parts else [])
+            yield pd.Series(np.concatenate([sent.value.score(p) for p in parts]) if parts else [])
 
     return docs.withColumn(to, score(text))
