@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from aptfeed.functions.text import parse_int, strip_text
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EIGHT_DIGITS = r"^[0-9]{8}$"
-_STORED_DATE = r"^([0-9]+)(\.0*)?$"
+EIGHT_DIGITS = r"^[0-9]{8}\z"
+_STORED_DATE = r"^([0-9]+)(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,10 +74,11 @@ def month_series(start: Column | str, end: Column | str) -> Column:
 def format_stamp(at: Column) -> Column:
     """A timestamp as the trade table's ``yyyy-MM-dd HH:mm:ss`` text, in UTC.
 
-    Fractional seconds are dropped (truncated). The session time zone does not
-    change the text: the instant is shifted to UTC wall-clock time first.
+    Fractional seconds are dropped (truncated). The text is made from a timestamp
+    without time zone, so the session's zone and its clock changes don't touch it.
     """
-    return F.date_format(F.to_utc_timestamp(at, F.current_timezone()), STAMP_FORMAT)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.unix_seconds(at), epoch).cast("string")
 
 
 def stamp_ingest_time(at: _dt.datetime | str | Column | None = None) -> Column:

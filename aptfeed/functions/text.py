@@ -21,7 +21,7 @@ UNICODE_SPACE_CLASS = (
 _EDGE_SPACE = r"\A" + UNICODE_SPACE_CLASS + r"+|" + UNICODE_SPACE_CLASS + r"+\z"
 
 # A base-10 integer as the feed writes one: optional sign, ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -72,6 +72,11 @@ def compose_address(state: Column | str, district: Column | str, dong: Column |
     return F.concat(_col(state), sp, _col(district), sp, _col(dong), sp, _col(lot))
 
 
+def is_integer(s: Column | str) -> Column:
+    """Whether text is an integer of any size, apart from Unicode whitespace round it."""
+    return strip_text(s).rlike(INTEGER_TEXT)
+
+
 def parse_int(s: Column | str, to: str = "int") -> Column:
     """Text to an integer after stripping Unicode whitespace; null if not an integer.
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aptfeed.functions.text import code_prefix, name_token, parse_int
-from aptfeed.operators.joins import bounded_broadcast
+from aptfeed.functions.text import code_prefix, is_integer, name_token, parse_int
 from aptfeed.schemas import ACTIVE_STATUS
 
 
@@ -85,19 +84,17 @@ def lookup_first_match(items: DataFrame, dim: DataFrame, code_col: str = "region
     not one), ``state`` and ``district`` (null when there is no such code).
     The lookup side holds one row per code, so rows never multiply.
     """
-    lookup = bounded_broadcast(
-        first_match_per_code(dim).select(
-            F.col("code").cast("bigint").alias("_lk_code"),
-            F.col("state").alias("_lk_state"),
-            F.col("district").alias("_lk_district"),
-        )
+    lookup = first_match_per_code(dim).select(
+        F.col("code").cast("bigint").alias("_lk_code"),
+        F.col("state").alias("_lk_state"),
+        F.col("district").alias("_lk_district"),
     )
     keyed = items.withColumn("_code_big", parse_int(code_col, "bigint"))
     joined = keyed.join(lookup, keyed["_code_big"] == lookup["_lk_code"], "left")
     return joined.select(
         *[c for c in items.columns if c not in ("code", "state", "district")],
         F.col("_code_big").try_cast("int").alias("code"),
-        F.col("_code_big").isNotNull().alias("_code_ok"),
+        F.coalesce(is_integer(code_col), F.lit(False)).alias("_code_ok"),
         F.col("_lk_state").alias("state"),
         F.col("_lk_district").alias("district"),
     )
@@ -108,12 +105,10 @@ def label_from_request(items: DataFrame, dim: DataFrame, code_col: str = "req_co
 
     The item's own region tag is ignored, so items need no region code.
     """
-    lookup = bounded_broadcast(
-        first_match_per_code(dim).select(
-            F.col("code").alias("_lk_code"),
-            F.col("state").alias("_lk_state"),
-            F.col("district").alias("_lk_district"),
-        )
+    lookup = first_match_per_code(dim).select(
+        F.col("code").alias("_lk_code"),
+        F.col("state").alias("_lk_state"),
+        F.col("district").alias("_lk_district"),
     )
     joined = items.join(lookup, items[code_col] == lookup["_lk_code"], "left")
     return joined.select(

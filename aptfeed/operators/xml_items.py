@@ -8,9 +8,8 @@ their exact source text, in document order; ``from_xml`` on each element then
 reads the child tags with an all-string schema, so lot ``007`` stays ``007``
 and whitespace, tabs and U+3000 survive.
 
-Limits: item elements are located by pattern, so an ``<item>`` inside a
-comment or CDATA section would be counted, and a nested ``item`` element would
-be cut at its first closing tag. The feed produces neither.
+Limit: item elements are located by pattern, so an ``item`` element inside
+another would cut that one at the first closing tag. The feed has none.
 """
 
 from __future__ import annotations
@@ -18,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aptfeed.functions.text import empty_to_null
+from aptfeed.functions.text import empty_to_null, strip_text
 from aptfeed.schemas import ITEM_TAGS
 
 # One item element: the opening tag (optionally with attributes) through its
 # closing tag, or a self-closing tag. Matches ``<item>`` but not ``<items>``.
-ITEM_PATTERN = r"(?s)<item(?:\s[^>]*?)?(?:/>|>.*?</item\s*>)"
+# Comments and CDATA sections match as a whole, so that no item starts or ends inside one.
+_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+ITEM_PATTERN = rf"(?s){_OPAQUE}|<item(?:\s[^>]*?)?(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/item\s*>))*+</item\s*>)"
 # An ``items`` element, opening or self-closing.
 ITEMS_ELEMENT_PATTERN = r"<items(?:\s[^>]*)?/?>"
 
@@ -60,10 +61,10 @@ def with_document_checks(responses: DataFrame) -> DataFrame:
     well_formed = body.isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
     ok = F.coalesce(F.col("http_status") == F.lit(200), F.lit(False))
     usable = ok & well_formed
-    items = F.when(usable, F.regexp_extract_all(body, F.lit(ITEM_PATTERN), 0)).otherwise(
+    items = F.when(usable, F.filter(F.regexp_extract_all(body, F.lit(ITEM_PATTERN), 0), lambda x: x.startswith("<item"))).otherwise(
         F.array().cast("array<string>")
     )
-    total = F.trim(F.col("_doc.body.totalCount"))
+    total = strip_text("_doc.body.totalCount")
     return (
         parsed.withColumn("ok_status", ok)
         .withColumn("well_formed", well_formed)
@@ -115,31 +116,17 @@ def item_fields(parsed: Column | str = "_item") -> list[Column]:
     return [empty_to_null(F.element_at(src.getField(tag), 1)).alias(name) for tag, name in ITEM_TAGS]
 
 
-def spread_for_parse(responses: DataFrame) -> DataFrame:
-    """Spread responses over the cluster's cores before the CPU-heavy XML parse.
-
-    A large store already scans as many partitions as there are cores, and is
-    returned unchanged; only a store with fewer scan partitions (a few large
-    files) is redistributed round-robin so every core parses. Streams are left
-    to their source's partitioning.
-    """
-    if responses.isStreaming:
-        return responses
-    want = responses.sparkSession.sparkContext.defaultParallelism
-    return responses.repartition(want) if responses.rdd.getNumPartitions() < want else responses
-
-
 def extract_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Responses to item rows with their raw fields (``item_xml`` dropped).
 
-    Rows sharing a ``resp_id`` are not merged here; callers that count rows
-    de-duplicate on ``resp_id, item_no`` where it matters. Items are parsed in
+    Rows sharing a ``resp_id`` are not merged here; callers pass each response
+    once. Items are parsed in
     the generator's input (one ``from_xml`` per item inside ``transform``),
     so the parse happens once per item: later filters on the fields stop at
     the generator and cannot drag the parse into a second evaluation.
     """
     keep = keep or ["resp_id", "req_code", "deal_ymd"]
-    checked = with_document_checks(spread_for_parse(responses.where(F.col("http_status") == 200)))
+    checked = with_document_checks(responses.where(F.col("http_status") == 200))
     parsed = F.transform("item_xml", lambda x: parse_item(x))
     return (
         checked.select(*keep, F.posexplode_outer(parsed).alias("_pos", "_item"))

@@ -246,12 +246,9 @@ def q_read_trade_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_upsert_trades_by_request(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild a new trade table from the newest good response per request page."""
-    feed = tb.feed_responses(spark, folder)
-    batch = trades.upsert_batch(feed, tb.region_codes(spark, folder), LOAD_TIME)
-    out = os.path.join(new_run_dir(spark, "upsert"), "apt_trades_by_request")
-    batch.write.parquet(out)
-    return spark.read.parquet(out)
+    """Merge the newest good response per request page into a new trade table; rejects are quarantined beside it."""
+    feed, dim = tb.feed_responses(spark, folder), tb.region_codes(spark, folder)
+    return trades.upsert_trades(feed, dim, new_run_dir(spark, "upsert"), at=LOAD_TIME)
 
 
 # --- coverage -----------------------------------------------------------------
@@ -330,7 +327,7 @@ def q_stream_ingest_trades(spark: SparkSession, folder: str) -> DataFrame:
     from aptfeed.streaming.jobs import read_response_stream, stream_ingest
 
     run = new_run_dir(spark, "stream-ingest")
-    source = read_response_stream(spark, folder, "feed_responses.parquet")
+    source = read_response_stream(spark, tb.table_path(folder, "feed_responses"))
     target = os.path.join(run, "apt_trades")
     queries = stream_ingest(
         source, tb.region_codes(spark, folder), target, os.path.join(run, "rejects"),
@@ -346,7 +343,7 @@ def q_stream_coverage(spark: SparkSession, folder: str) -> DataFrame:
     from aptfeed.streaming.jobs import latest_snapshot, read_response_stream, stream_coverage
 
     run = new_run_dir(spark, "stream-coverage")
-    source = read_response_stream(spark, folder, "feed_responses.parquet")
+    source = read_response_stream(spark, tb.table_path(folder, "feed_responses"))
     table = os.path.join(run, "snapshots")
     stored = tb.coverage_status(spark, folder)
     q = stream_coverage(

@@ -4,9 +4,9 @@ Plan shape: one scan of the response store (only HTTP 200 rows reach the XML
 parse), a narrow parse that explodes items, a broadcast lookup of the region
 list reduced to one row per code, and column expressions for the checks and
 the record. Stored copies of one response (same ``resp_id``) are counted once:
-items are hash-partitioned on ``resp_id`` once, and both the de-duplication
-and the per-response decision of ``drop_response`` reuse that partitioning.
-Coverage needs no de-duplication, since min/max do not change on repeats.
+they are removed before the parse, in the job's one large shuffle, which also
+spreads the documents over all tasks; the per-response decision of
+``drop_response`` reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -32,10 +32,9 @@ def feed_items(feed: DataFrame, once: bool = True) -> DataFrame:
 
     With ``once``, stored copies of a response contribute their items once.
     """
-    items = extract_items(feed, keep=CONTEXT)
     if once:
-        items = items.repartition("resp_id").distinct()
-    return items
+        feed = feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"])
+    return extract_items(feed, keep=CONTEXT)
 
 
 def classified_items(
@@ -93,12 +92,12 @@ def ingest_trades_by_request(feed: DataFrame, dim: DataFrame) -> DataFrame:
 def malformed_responses(feed: DataFrame) -> DataFrame:
     """HTTP 200 responses whose body is not well-formed XML, once per ``resp_id``."""
     checked = with_document_checks(feed.where(F.col("http_status") == 200))
-    return checked.where(F.col("body").isNotNull() & ~F.col("well_formed")).select(*FEED_COLUMNS).distinct()
+    return checked.where(F.col("body").isNotNull() & ~F.col("well_formed")).select(*FEED_COLUMNS).dropDuplicates(["resp_id"])
 
 
 def run_trades(feed: DataFrame, dim: DataFrame) -> DataFrame:
-    """Trades for coverage only: no stamp, no de-duplication (bounds ignore repeats)."""
-    return build_trade_records(classified_items(feed, dim, once=False), stamp=False)
+    """Trades for coverage only, without a load stamp."""
+    return build_trade_records(classified_items(feed, dim), stamp=False)
 
 
 @dataclass

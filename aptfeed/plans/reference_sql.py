@@ -3,7 +3,7 @@
 Each statement reads the five tables as views named ``legal_codes``,
 ``region_codes``, ``coverage_status``, ``feed_responses`` and ``apt_trades``
 and states what its query returns, independently of the Spark code: items
-are cut out with the same element pattern, but child text is read by pattern
+are cut out with a plainer element pattern, and child text is read by pattern
 and entity replacement instead of an XML parser, and a body counts as
 well-formed when it ends with the closing tag of its root element (the
 malformed bodies of the feed are documents cut short). The tests compare each
@@ -13,9 +13,11 @@ query with its statement.
 from __future__ import annotations
 
 from aptfeed.functions.text import UNICODE_SPACE_CLASS
-from aptfeed.operators.xml_items import ITEM_PATTERN
 from aptfeed.schemas import ITEM_TAGS
 
+# One item element, for a regular expression engine without look-ahead; blind to comments and CDATA.
+ITEM_PATTERN = r"(?s)<item(?:\s[^>]*?)?(?:/>|>.*?</item\s*>)"
+
 # Run parameters shared with the query catalog.
 ENDPOINT = "https://trade-feed.example/v1/apt/deals?"
 END_MONTH = "202612"

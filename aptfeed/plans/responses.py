@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aptfeed.functions.dates import format_stamp, ym_to_date
-from aptfeed.operators.joins import bounded_broadcast
 from aptfeed.operators.requests import next_page_requests, plan_requests
 from aptfeed.operators.regions import first_region
 from aptfeed.operators.xml_items import explode_items, with_document_checks
@@ -34,14 +33,14 @@ def response_facts(feed: DataFrame) -> DataFrame:
 
 def explode_xml_items(feed: DataFrame) -> DataFrame:
     """Item elements of HTTP 200, well-formed responses: context, position, exact source text."""
-    checked = with_document_checks(feed.where(F.col("http_status") == 200))
-    return explode_items(checked, ["resp_id", "req_code", "deal_ymd"]).distinct()
+    checked = with_document_checks(feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"]))
+    return explode_items(checked, ["resp_id", "req_code", "deal_ymd"])
 
 
 def drop_empty_responses(feed: DataFrame) -> DataFrame:
     """Stored responses that hold at least one item element, each ``resp_id`` once."""
-    checked = with_document_checks(feed.where(F.col("http_status") == 200))
-    return checked.where(F.col("ok_status") & (F.col("n_items") > 0)).select(*FEED_COLUMNS).distinct()
+    checked = with_document_checks(feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"]))
+    return checked.where(F.col("ok_status") & (F.col("n_items") > 0)).select(*FEED_COLUMNS)
 
 
 def stamp_ingest_times(feed: DataFrame) -> DataFrame:
@@ -93,11 +92,10 @@ def latest_response_per_request(feed: DataFrame) -> DataFrame:
     """The newest good stored response per request page, all columns, once.
 
     Winners are found on the narrow projection, then the bodies are selected
-    with a semi join on ``resp_id``; the winner list is bounded by the number
-    of request pages and broadcast only after a size check.
+    with a semi join on ``resp_id``.
     """
-    winners = bounded_broadcast(latest_good_ids(response_facts(feed)).select("resp_id"))
-    return feed.join(winners, "resp_id", "left_semi").select(*FEED_COLUMNS).distinct()
+    winners = latest_good_ids(response_facts(feed)).select("resp_id")
+    return feed.join(winners, "resp_id", "left_semi").select(*FEED_COLUMNS).dropDuplicates(["resp_id"])
 
 
 def refetch_report(feed: DataFrame) -> DataFrame:

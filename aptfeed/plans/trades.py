@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from aptfeed.functions.dates import trade_date_int
 from aptfeed.functions.text import clean_amount, compose_address, parse_int, strip_text
-from aptfeed.operators.joins import bounded_broadcast
 from aptfeed.operators.regions import lookup_first_match
-from aptfeed.operators.trades import build_trade_records
+from aptfeed.operators.trades import build_trade_records, reject_records
 from aptfeed.plans.ingest import classified_items, feed_items
 from aptfeed.plans.responses import PAGE_KEYS, latest_good_ids, response_facts
 from aptfeed.schemas import RAW_ITEM_COLUMNS, TRADE_VALUE_COLUMNS
@@ -129,7 +128,7 @@ def nonnumeric_amounts(trades: DataFrame) -> DataFrame:
 
 def latest_good_responses(feed: DataFrame) -> DataFrame:
     """Stored rows of the newest good response per request page (copies included)."""
-    winners = bounded_broadcast(latest_good_ids(response_facts(feed)).select("resp_id"))
+    winners = latest_good_ids(response_facts(feed)).select("resp_id")
     return feed.join(winners, "resp_id", "left_semi")
 
 
@@ -155,6 +154,30 @@ def merge_by_request(existing: DataFrame, batch: DataFrame, pages: DataFrame) ->
     return kept.unionByName(batch.select(*existing.columns))
 
 
+def upsert_trades(
+    feed: DataFrame, dim: DataFrame, out_dir: str, existing: DataFrame | None = None, at: _dt.datetime | str | Column | None = None
+) -> DataFrame:
+    """Merge the newest good responses of ``feed`` into ``existing``; returns the new table.
+
+    Writes two new tables under ``out_dir``: ``trades``, the merged table, and
+    ``rejects``, the items that fail a check. ``existing`` (default: no rows) isn't
+    changed, so a run that fails leaves it whole, and repeating a run gives the same
+    table. Items are parsed once, for both tables.
+    """
+    spark = feed.sparkSession
+    winners = upsert_pages(feed)
+    winners.write.parquet(f"{out_dir}/pages")
+    pages = spark.read.parquet(f"{out_dir}/pages")
+    latest = feed.join(pages.select("resp_id"), "resp_id", "left_semi")
+    classified_items(latest, dim).write.parquet(f"{out_dir}/items")
+    items = spark.read.parquet(f"{out_dir}/items")
+    reject_records(items).write.parquet(f"{out_dir}/rejects")
+    batch = build_trade_records(items, at, keep=["resp_id", *PAGE_KEYS])
+    merged = batch if existing is None else merge_by_request(existing, batch, pages)
+    merged.write.parquet(f"{out_dir}/trades")
+    return spark.read.parquet(f"{out_dir}/trades")
+
+
 def store_vs_feed_counts(trades: DataFrame, feed: DataFrame, dim: DataFrame) -> DataFrame:
     """Per region name pair and month: trades the feed yields vs distinct stored value rows."""
     feed_side = (

@@ -53,7 +53,7 @@ def write_region_dim(dim: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the dimension as one headed UTF-8 CSV file, no BOM."""
     (
         dim.select("code", "state", F.coalesce(F.col("district"), F.lit("")).alias("district"))
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .options(**_WRITE_OPTIONS)
         .csv(path)
@@ -62,8 +62,8 @@ def write_region_dim(dim: DataFrame, path: str) -> None:
 
 def scan_region_dim(spark: SparkSession, path: str) -> DataFrame:
     """Read a region CSV (optional BOM); an empty district reads as ``''``, one space stays."""
-    df = spark.read.schema(REGION_SCHEMA).options(**_READ_OPTIONS).csv(path)
-    return df.select("code", "state", F.coalesce(F.col("district"), F.lit("")).alias("district"))
+    df = spark.read.schema(REGION_SCHEMA).options(**_READ_OPTIONS, multiLine="true").csv(path)
+    return df.select("code", F.coalesce(F.col("state"), F.lit("")).alias("state"), F.coalesce(F.col("district"), F.lit("")).alias("district"))
 
 
 def write_coverage(coverage: DataFrame, path: str) -> None:
@@ -83,7 +83,7 @@ def write_coverage(coverage: DataFrame, path: str) -> None:
         F.col("max_date").cast("int").alias("max_date"),
         status.alias("status"),
     )
-    out.coalesce(1).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    out.repartition(1).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def scan_coverage_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -95,4 +95,4 @@ def scan_coverage_csv(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in COVERAGE_SCHEMA.fields])
-    return spark.read.schema(text_schema).options(**_READ_OPTIONS).csv(path)
+    return spark.read.schema(text_schema).options(**_READ_OPTIONS, multiLine="true").csv(path)

@@ -29,6 +29,10 @@ from aptfeed.schemas import FEED_COLUMNS, FEED_SCHEMA, REQUEST_COLUMNS
 USER_AGENT = "aptfeed"
 
 
+DISALLOW_ALL = "User-agent: *\nDisallow: /"
+YIELD_ROWS = 16  # responses that a task holds before it hands them on
+
+
 class HttpTransport:
     """Plain HTTP GET with a timeout; robots rules read from the host's ``/robots.txt``."""
 
@@ -37,13 +41,18 @@ class HttpTransport:
         self.user_agent = user_agent
 
     def robots_txt(self, root: str) -> str | None:
-        """The robots file of a site root (``scheme://host``), or None if there is none."""
+        """The robots file of a site root (``scheme://host``), or None if there is none.
+
+        Only a 4xx answer says that. If the site can't be reached or fails, nothing may be fetched.
+        """
         try:
             req = urllib.request.Request(root + "/robots.txt", headers={"User-Agent": self.user_agent})
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            return None if 400 <= e.code < 500 else DISALLOW_ALL
         except Exception:
-            return None
+            return DISALLOW_ALL
 
     def get(self, request: dict) -> tuple[int | None, str | None, str | None]:
         """``(http_status, body, error)`` for one request row; body only on HTTP 200."""
@@ -64,12 +73,21 @@ def _site_root(url: str) -> str:
     return f"{parts.scheme}://{parts.netloc}"
 
 
+def _response_frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=REQUEST_COLUMNS + ["http_status", "body", "error", "fetched_at"])
+    frame["http_status"] = frame["http_status"].astype("Int32")
+    return frame
+
+
 def _fetch_partition(transport, obey_robots: bool, user_agent: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rules: dict[str, urllib.robotparser.RobotFileParser | None] = {}
         for batch in batches:
             out = []
             for request in batch.to_dict("records"):
+                if len(out) == YIELD_ROWS:
+                    yield _response_frame(out)
+                    out = []
                 status, body, error = None, None, None
                 allowed = True
                 if obey_robots:
@@ -90,9 +108,7 @@ def _fetch_partition(transport, obey_robots: bool, user_agent: str):
                 fetched = pd.Timestamp.now(tz="UTC")
                 out.append({**{c: request[c] for c in REQUEST_COLUMNS},
                             "http_status": status, "body": body, "error": error, "fetched_at": fetched})
-            frame = pd.DataFrame(out, columns=REQUEST_COLUMNS + ["http_status", "body", "error", "fetched_at"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+            yield _response_frame(out)
 
     return run
 

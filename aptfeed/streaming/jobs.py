@@ -10,14 +10,15 @@ ingested, and a late trade still lowers a region's first date.
   Spark's file sink, whose commit log makes each micro-batch land exactly
   once, even when a batch is replayed after a failure.
 * ``stream_coverage`` folds each micro-batch into the latest coverage
-  snapshot and appends the result as a new ``batch_id`` partition of a
-  snapshot table, so the snapshot being read is never overwritten; since the
-  fold is idempotent, a replayed batch writes the same values again.
+  snapshot of an earlier batch and writes the result as a new snapshot of its
+  own. A snapshot counts once it is complete, so neither a half-written nor a
+  replayed batch loses bounds.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +34,15 @@ from aptfeed.schemas import COVERAGE_COLUMNS, FEED_SCHEMA, TRADE_COLUMNS
 
 
 def read_response_stream(
-    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stored responses as a stream: every Parquet file under ``path`` (matching ``file_glob``)."""
+    """Stored responses as a stream; ``path`` is a Parquet file or a folder of them."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # As a pattern, a path may name one file, which a stream takes no other way.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _classified_stream(responses: DataFrame, dim: DataFrame) -> DataFrame:
@@ -85,14 +86,17 @@ def stream_ingest(
     return q_trades, q_rejects
 
 
-def latest_snapshot(spark: SparkSession, snapshot_table: str, initial: DataFrame) -> DataFrame:
-    """The newest coverage snapshot in the table, or ``initial`` when none was written yet."""
-    try:
-        hist = spark.read.parquet(snapshot_table)
-    except Exception:
-        return initial
-    newest = hist.agg(F.max("batch_id").alias("batch_id"))
-    return hist.join(newest, "batch_id", "left_semi").select(*COVERAGE_COLUMNS).distinct()
+def latest_snapshot(spark: SparkSession, snapshot_table: str, initial: DataFrame, before: int | None = None) -> DataFrame:
+    """The newest complete snapshot (of a batch earlier than ``before``), or ``initial`` if there is none.
+
+    Only file names are listed, not earlier snapshots read. An error while listing is raised.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_table}/batch_id=*/run=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks) or []
+    runs = [f.getPath().getParent() for f in found]
+    numbered = [(int(r.getParent().getName().partition("=")[2]), r.toString()) for r in runs]
+    numbered = [x for x in numbered if before is None or x[0] < before]
+    return spark.read.parquet(max(numbered)[1]).select(*COVERAGE_COLUMNS) if numbered else initial
 
 
 def stream_coverage(
@@ -103,21 +107,19 @@ def stream_coverage(
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep coverage current: each micro-batch appends a new snapshot partition.
+    """Keep coverage current: each micro-batch adds a snapshot.
 
     ``coverage`` is the stored coverage table the stream starts from. The
-    snapshot table is partitioned by ``batch_id``; readers take the newest.
+    snapshot table is partitioned by ``batch_id`` and ``run``; ``latest_snapshot`` reads the newest.
     """
     trigger = trigger or {"processingTime": "1 minute"}
     spark = responses.sparkSession
     start = scan_coverage_frame(coverage)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, snapshot_table, start)
+        previous = latest_snapshot(spark, snapshot_table, start, before=batch_id)
         merged = update_coverage(previous, run_trades(batch, dim))
-        merged.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
-            snapshot_table
-        )
+        merged.write.parquet(f"{snapshot_table}/batch_id={batch_id}/run={uuid.uuid4().hex}")
 
     return (
         responses.writeStream.foreachBatch(fold)

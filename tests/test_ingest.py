@@ -105,6 +105,7 @@ def test_label_from_request_ignores_item_code(spark):
 def test_lookup_is_broadcast_and_python_free(spark):
     f = feed(spark, [(1, 11110, "202001", 200, body(item()))])
     trades, _ = ingest_trades(f, dim(spark), at=T)
+    trades.collect()  # the size of the lookup side is known once it has run
     plan = trades._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan

@@ -116,3 +116,25 @@ def test_fetch_honours_robots_and_keeps_context(spark):
     assert got[2].http_status == 503 and got[2].body is None
     assert got[3].http_status is None and "robots" in got[3].error
     assert len({r.resp_id for r in got.values()}) == 3
+
+
+def test_stream_reads_one_file_and_a_folder_alike(spark, small_folder, scratch):
+    from aptfeed.plans import catalog
+    from aptfeed.sources.tables import TABLE_NAMES, read_table
+
+    for name in TABLE_NAMES:
+        read_table(spark, small_folder, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    one, many = (rows(catalog.q_stream_coverage(spark, folder)) for folder in (small_folder, scratch))
+    assert one == many == rows(catalog.q_collect_trades_run(spark, small_folder))
+
+
+def test_half_written_snapshot_is_ignored(spark, scratch):
+    cols = "1 AS code, 'A' AS state, 'B' AS district, {} AS min_date, 20200201 AS max_date, true AS status"
+    for batch, first in ((0, 20200101), (1, 20190101)):
+        spark.sql("SELECT " + cols.format(first)).write.parquet(f"{scratch}/s/batch_id={batch}/run=a")
+    spark.sql("SELECT " + cols.format(20210101)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/s/batch_id=2/run=a"
+    )
+    assert latest_snapshot(spark, f"{scratch}/s", None).first().min_date == 20190101
+    assert latest_snapshot(spark, f"{scratch}/s", None, before=1).first().min_date == 20200101
+    assert latest_snapshot(spark, f"{scratch}/none", None) is None
