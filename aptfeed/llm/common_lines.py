@@ -27,7 +27,7 @@ def common_lines(docs: DataFrame, min_sites: int, text: str = "text", site: str
     lines = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(_lines(F.col(text))).alias("line"))
     lines = lines.select("site", F.trim("line").alias("line")).where("line <> ''").select("site", F.xxhash64("line").alias("line"))
     # A line that one site holds, as most do, needs no sketch.
-    spread = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b"), F.count("*").alias("n"))
+    spread = lines.groupBy("line").agg(F.min(F.xxhash64("site")).alias("a"), F.max(F.xxhash64("site")).alias("b"), F.count("*").alias("n"))
     spread = stored(spread.where(f"a < b and n >= {min_sites}").select("line"), "lines")
     sketched = lines.join(spread, "line").groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites")
