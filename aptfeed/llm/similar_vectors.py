@@ -48,6 +48,8 @@ def _hashed(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataF
             length = np.sqrt((unit * unit).sum(1))
             usable = np.isfinite(length) & (length > 0)
             rows, unit = rows[usable], unit[usable] / length[usable, None]
+            if not len(rows):
+                continue
             rng = np.random.default_rng(int(size))
             cells, near = rng.standard_normal((size, TABLES * JOINED)), rng.standard_normal((size, COUNTED))
             at = np.floor(np.einsum("ij,jk->ik", unit, cells) / (CELL * _spread(cosine)) + rng.random(TABLES * JOINED))

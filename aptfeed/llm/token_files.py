@@ -1,7 +1,7 @@
 """Documents as token-id files with keyed access.
 
 ``write_token_files`` sorts the documents by key into shards. A shard is one
-file of raw little-endian 32-bit ids, without separators, and one index file: a
+file of raw little-endian ids of 16 or 32 bits, without separators, and one index file: a
 minimal perfect hash with stored fingerprints maps each key to the place of its
 documents in the shard. A manifest table names the files. ``read_documents``
 finds documents by key: the manifest's key ranges give the shard, the hash the
@@ -31,7 +31,7 @@ from aptfeed.llm.tokens import word_encoder
 
 NO_KEY = -(2**63)  # stands for a null key, which sorts first
 READ_BYTES = 32 << 20  # neighbouring documents are read together up to this size
-MANIFEST = "shard int, first_key long, last_key long, n_docs long, n_tokens long, ids_file string, index_file string"
+MANIFEST = "shard int, first_key long, last_key long, n_docs long, n_tokens long, id_bytes int, ids_file string, index_file string"
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -50,7 +50,8 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = word_encoder(tokenizer_file)
+        end = encoder.stored([end_id])
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
         shard = TaskContext.get().partitionId()
@@ -64,7 +65,7 @@ def write_token_files(
                 out.write(ids)
                 out.write(end)
                 keys.append(k)
-                sizes.append(len(ids) // 4 + 1)
+                sizes.append(len(ids) // encoder.width + 1)
         if out is None:
             return
         out.close()
@@ -75,8 +76,8 @@ def write_token_files(
         with store.open_output_stream(f"{root}/{name}.index") as f:
             f.write(index.to_bytes(rows=row, starts=np.concatenate(([0], np.cumsum(sizes)))))
         yield pd.DataFrame(
-            [(shard, keys[0], keys[-1], len(keys), sum(sizes), f"{name}.ids", f"{name}.index")],
-            columns=["shard", "first_key", "last_key", "n_docs", "n_tokens", "ids_file", "index_file"],
+            [(shard, keys[0], keys[-1], len(keys), sum(sizes), encoder.width, f"{name}.ids", f"{name}.index")],
+            columns=["shard", "first_key", "last_key", "n_docs", "n_tokens", "id_bytes", "ids_file", "index_file"],
         )
 
     spark = docs.sparkSession
@@ -103,7 +104,7 @@ class _Shards:
         self._shards, self._at = shards, -1
         self._first = shards["first_key"].to_numpy()
 
-    def find(self, keys: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+    def find(self, keys: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
         """``keys`` ascending. Yields key, first id's place in all files, number of ids and the ids."""
         where = np.searchsorted(self._first, keys, "right") - 1
         for at in np.unique(where[where >= 0]):
@@ -119,32 +120,33 @@ class _Shards:
             docs = np.concatenate([np.arange(a, b) for a, b in rows]) if len(rows) else np.zeros(0, np.int64)
             owners = np.repeat(found, rows[:, 1] - rows[:, 0]) if len(rows) else found
             with self._store.open_input_file(f"{self._root}/{shard.ids_file}") as f:
-                i = 0
+                i, width = 0, int(shard.id_bytes)
                 while i < len(docs):
-                    low = starts[docs[i]] * 4
-                    j = max(i + 1, int(np.searchsorted(starts[docs + 1] * 4, low + READ_BYTES, "right")))
-                    data = memoryview(f.read_at(int(starts[docs[j - 1] + 1] * 4 - low), int(low)))
+                    low = int(starts[docs[i]])
+                    j = max(i + 1, int(np.searchsorted(starts[docs + 1], low + READ_BYTES // width, "right")))
+                    data = f.read_at((int(starts[docs[j - 1] + 1]) - low) * width, low * width)
+                    ids = np.frombuffer(data, f"<u{width}").astype("<u4")
                     for d, k in zip(docs[i:j], owners[i:j], strict=True):
                         a, b = int(starts[d]), int(starts[d + 1])
-                        yield int(k), int(shard.base) + a, b - a, data[a * 4 - low : b * 4 - low]
+                        yield int(k), int(shard.base) + a, b - a, ids[a - low : b - low]
                     i = j
 
 
 def read_documents(
-    keys: DataFrame, folder: str, columns: str = "ids array<long>", make: Callable[[memoryview], tuple] | None = None
+    keys: DataFrame, folder: str, columns: str = "ids array<long>", make: Callable[[np.ndarray], tuple] | None = None
 ) -> DataFrame:
     """The stored documents whose key is in the first column of ``keys``.
 
     Returns ``key``, ``start`` (number of ids before the document in all
     shards), ``n_tokens`` and ``columns``, which ``make`` computes from the
-    document's bytes; by default these are its ids. A key that isn't stored
+    document's ids; by default these themselves. A key that isn't stored
     gives no row; one stored several times gives a row for each document.
     """
     spark = keys.sparkSession
     shards = read_manifest(spark, folder).orderBy("shard").toPandas()  # one row per file
     shards["base"] = shards["n_tokens"].cumsum() - shards["n_tokens"]
     names = [c.split()[0] for c in columns.split(", ")]
-    make = make or (lambda ids: (np.frombuffer(ids, "<u4").astype(np.int64),))
+    make = make or (lambda ids: (ids.astype(np.int64),))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files = _Shards(folder, shards)
@@ -159,6 +161,6 @@ def read_documents(
     return found.select(F.expr(f"nullif(k, {NO_KEY})").alias("key"), "start", "n_tokens", *names)
 
 
-def ids_checksum(ids: memoryview) -> tuple[int]:
-    """The unsigned CRC-32 of a document's ids as stored."""
+def ids_checksum(ids: np.ndarray) -> tuple[int]:
+    """The unsigned CRC-32 of a document's ids as little-endian 32-bit integers."""
     return (zlib.crc32(ids),)

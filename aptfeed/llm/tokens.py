@@ -26,11 +26,15 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordEncoder(dict):
-    """Ids of words as little-endian 32-bit integers; a word that is new is encoded when it is asked for."""
+    """Ids of words in little-endian bytes; a word that is new is encoded when it is asked for.
+
+    ``width`` is the number of bytes of an id: 2 if all ids fit, else 4.
+    """
 
     def __init__(self, path: str, most_words: int = 300_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._most, self._letters = most_words, _byte_letters()
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         # The short cuts hold only for this kind of tokenizer.
@@ -39,13 +43,16 @@ class WordEncoder(dict):
         )
         self._by_word &= not getattr(self._tokenizer.pre_tokenizer, "add_prefix_space", True)
 
+    def stored(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.stored(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
         """A piece that the tokenizer doesn't split further: a word with the space before it, or one mark."""
         letters = piece.encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        return self.stored([t.id for t in self._tokenizer.model.tokenize(letters)])
 
     def __missing__(self, word: str) -> bytes:
         bare = word[1:] if word[:1] == " " else word
