@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 # White space, then a space that white space or the end follows: here a cut before the space would split a piece.
@@ -31,7 +31,7 @@ class WordEncoder(dict):
     ``width`` is the number of bytes of an id: 2 if all ids fit, else 4.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 800_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -44,14 +44,17 @@ class WordEncoder(dict):
         self._by_word &= not getattr(self._tokenizer.pre_tokenizer, "add_prefix_space", True)
 
     def stored(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _whole(self, text: str) -> bytes:
         return self.stored(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
         """A piece that the tokenizer doesn't split further: a word with the space before it, or one mark."""
-        letters = piece.encode().decode("latin-1").translate(self._letters)
+        if piece.isascii():  # only the space has another letter
+            letters = piece.replace(" ", self._letters[0x20])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self._letters)
         return self.stored([t.id for t in self._tokenizer.model.tokenize(letters)])
 
     def __missing__(self, word: str) -> bytes:
@@ -59,7 +62,7 @@ class WordEncoder(dict):
         if bare.isalpha():
             ids = self._piece(word)
         elif word[-1:] in (".", ",") and bare[:-1].isalpha():
-            ids = self._piece(word[:-1]) + self._piece(word[-1])
+            ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self._whole(word)
         if len(word) <= 64:
