@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aptfeed.llm.storage import stored
+from aptfeed.llm.storage import release, stored
 
 
 def _star(directed: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _tidy(
             starred.select(F.col("v").alias("a"), F.col("m").alias("b")).union(starred.select("u", "m"))
         )
-        edges = stored(small, "links")
+        before, edges = edges, stored(small, "links")
+        release(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             break

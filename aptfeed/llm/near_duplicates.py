@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.llm.components import connected_components
 from aptfeed.llm.shingles import band_keys, chunks, estimated_jaccard, registers, shingle_sets
-from aptfeed.llm.storage import stored
+from aptfeed.llm.storage import release, stored
 
 BAND_ROWS = 4
 SMALL_BUCKET = 10
@@ -56,8 +56,8 @@ def sketches(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return rows.mapInPandas(sketch, SKETCH)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ids that share a bucket, with their registers' similarity."""
+def _candidates(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a < b`` of ids that share a bucket and whose registers' similarity, ``alike``, is at least ``least``."""
     rows = sets.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = stored(rows.join(shared, "bucket"), "buckets")
@@ -83,7 +83,9 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
     of = sets.select("id", "registers")
     both = pairs.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b")
-    return both.select("a", "b", alike("of_a", "of_b").alias("alike"))
+    near = stored(both.select("a", "b", alike("of_a", "of_b").alias("alike")).where(F.col("alike") >= least), "candidates")
+    release(rows)
+    return near
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -131,10 +133,14 @@ def near_duplicate_groups(
     first = found.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
     first = stored(first, "sets")
     sets = stored(found.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", "registers", "bands"), "sets")
+    sketched, found = found, stored(found.select("id", *same), "sets")
+    release(sketched)
 
-    pairs = stored(_candidates(sets).where(F.col("alike") >= similarity - SLACK), "candidates")
+    pairs = _candidates(sets, similarity - SLACK)
+    release(sets)
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    full = stored(_full_sets(docs, ends, key, text, width), "shingles").dropDuplicates(["id"])
+    shingles = stored(_full_sets(docs, ends, key, text, width), "shingles")
+    full = shingles.dropDuplicates(["id"])
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")).union(
         pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
     )
@@ -147,6 +153,7 @@ def near_duplicate_groups(
         .where("coalesce(group_a, a) <> coalesce(group_b, b)")
     )
     groups = connected_components(links.union(_confirmed(apart, full, similarity)))
+    release(shingles, pairs, links)
 
     of_first = first.join(groups.toDF("first", "group"), "first", "left").select(*same, F.coalesce("group", "first").alias("group"))
     return found.select("id", *same).join(of_first, same, "left").select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.llm.mph import mix64
 from aptfeed.llm.shingles import chunks
-from aptfeed.llm.storage import stored
+from aptfeed.llm.storage import release, stored
 
 LENGTH = 400
 GRAM = 128
@@ -175,9 +175,11 @@ def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
     long = whole.where(F.octet_length("text") >= LENGTH)
     anchors = stored(long.mapInPandas(find, "row long, at long, first long, last long, gram long, around long"), "anchors")
     known = stored(_with_copies(anchors.join(_recurring(anchors, "gram"), "gram"), "around", "at"), "anchors")
+    release(anchors)
     parts = _read_again(long, known.where("open"), ["at", "first", "last"], _parts, "row long, first long, last long, share long, cover long")
     parts = stored(parts, "parts")
     shared = stored(_with_copies(parts.join(_recurring(parts, "share"), "share"), "cover", "first"), "parts")
+    release(parts)
     strings = stored(_read_again(long, shared.where("open"), ["first", "last"], _strings, "row long, first long, string long"), "strings")
     single = strings.join(_recurring(strings, "string"), "string").select("row", "first")
 
@@ -186,7 +188,10 @@ def repeated_ranges(docs: DataFrame, row: str, text: str) -> DataFrame:
         .union(shared.where("all").select("row", "first", "last"))
         .union(single.select("row", "first", "first"))
     )
-    return ranges.groupBy("row").agg(F.collect_set(F.struct(F.col("first").alias("a"), (F.col("last") + LENGTH).alias("b"))).alias("covered"))
+    covered = F.collect_set(F.struct(F.col("first").alias("a"), (F.col("last") + LENGTH).alias("b"))).alias("covered")
+    found = stored(ranges.groupBy("row").agg(covered), "repeats")
+    release(known, shared, strings)
+    return found
 
 
 CUT = "spans array<struct<start:long,end:long>>, kept binary"
@@ -217,7 +222,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pd.DataFrame(rows, columns=["spans", "kept"])
 
     rows = docs.withColumn("_row", F.xxhash64(key, text))
-    found = stored(repeated_ranges(rows, "_row", text), "repeats").toDF("_row", "_covered")
+    found = repeated_ranges(rows, "_row", text).toDF("_row", "_covered")
     joined = rows.join(found.hint("merge"), "_row", "left")
     any_ = F.col("_covered").isNotNull()
     result = cut(F.when(any_, F.col(text)), "_covered")

@@ -1,13 +1,15 @@
 """Intermediate tables in the shared work folder.
 
 Steps that several later jobs read are written there once, so that a lost
-executor costs a re-read and not a re-computation.
+executor costs a re-read and not a re-computation. Large ones are deleted as soon
+as all that follows from them has been written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ from aptfeed.session import new_run_dir
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # the tables of this run
+
 
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
@@ -33,4 +37,14 @@ def stored(df: DataFrame, label: str, batch_rows: int = 1000) -> DataFrame:
     path = new_run_dir(spark, label)
     with small_batches(spark, batch_rows):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, when nothing is left that reads them."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
