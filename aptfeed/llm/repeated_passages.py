@@ -129,8 +129,12 @@ def _strings(texts: list[bytes], ranges: list[np.ndarray]) -> pd.DataFrame:
 
 
 def _recurring(rows: DataFrame, column: str) -> DataFrame:
-    """The values of a hash column that two rows or more have."""
-    return rows.where(F.col(column) != 0).groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column)
+    """The values of a hash column that two rows or more have.
+
+    They are a table of their own: Spark can split a frequent value in a join with
+    a table, not in one with an aggregate.
+    """
+    return stored(rows.where(F.col(column) != 0).groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column), "recurring")
 
 
 def _with_copies(rows: DataFrame, column: str, place: str) -> DataFrame:
@@ -140,7 +144,7 @@ def _with_copies(rows: DataFrame, column: str, place: str) -> DataFrame:
     So one row of each such hash stays open, for the others to be compared with.
     """
     copies = rows.where(F.col(column) != 0).groupBy(column).agg(F.count("*").alias("n"), F.min(F.struct("row", place)).alias("one"))
-    rows = rows.join(copies.where("n > 1").drop("n"), column, "left")
+    rows = rows.join(stored(copies.where("n > 1").drop("n"), "recurring"), column, "left")
     return rows.withColumn("all", F.col("one").isNotNull()).withColumn("open", ~F.col("all") | (F.struct("row", place) == F.col("one"))).drop("one")
 
 
