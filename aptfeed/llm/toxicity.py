@@ -134,15 +134,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     Rows of ``labels`` without a label or key are left out, and so are labels
     without a document. If fewer than half the rows are toxic, all of these are
-    taken and clean ones fill the rest.
+    taken and clean ones fill the rest. Repeated documents don't add to the number of rows.
     """
     marked = labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).select(key, (F.col(toxic) > 0).alias("_toxic"))
     counts = dict(marked.groupBy("_toxic").count().collect())
     bad = min(counts.get(True, 0), max(rows // 2, rows - counts.get(False, 0)))
-    want = {True: bad, False: rows - bad}
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit("train")), F.lit(1_000_000)) / 1_000_000
-    part = F.when(F.col("_toxic"), want[True] / max(1, counts.get(True, 0))).otherwise(want[False] / max(1, counts.get(False, 0)))
-    sample = docs.select(key, text).join(marked.where(draw < part), key).orderBy(key, text).select(text, "_toxic").toPandas()
+    draw = F.xxhash64(F.col(key), F.lit("train"))
+    chosen = marked.where("_toxic").orderBy(draw, key).limit(bad).union(marked.where("not _toxic").orderBy(draw, key).limit(rows - bad))
+    # At most ``rows`` labels are sent to the texts, which thus needn't be shuffled.
+    sample = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(key, text).limit(rows).select(text, "_toxic").toPandas()
     return fit_toxicity(sample[text].tolist(), sample["_toxic"].to_numpy(bool))
 
 
