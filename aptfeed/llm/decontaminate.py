@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aptfeed.llm.storage import bound_batches
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Each byte of a text in lower case, or a space where ASCII has no letter or digit.
 _PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower())
@@ -119,6 +121,7 @@ def benchmark_hits(
     hits but aren't listed. Nothing is shuffled. The benchmark is a small table;
     one that outgrows an automaton is read in parts, and the hits are merged.
     """
+    bound_batches(docs.sparkSession)
     scans = []
     for n, part in enumerate(_parts(benchmark, item_id, item_text)):
         docs = docs.withColumn(f"_hits_{n}", _scanner(_windows(part, size))(text))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aptfeed.llm.storage import stored
+from aptfeed.llm.storage import bound_batches, stored
 
 _RAW = "script|style|noscript|template|svg|iframe|object|textarea|select|button|title"
 _TOKEN = re.compile(
@@ -137,6 +137,7 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", to: s
     def extract(sources: pd.Series, fixed: pd.Series) -> pd.Series:
         return pd.Series([main_text(s, frozenset(() if f is None else f)) for s, f in zip(sources, fixed, strict=True)], dtype=object)
 
+    bound_batches(pages.sparkSession)
     rows = pages.withColumn("_host", F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit("")))
     rows = rows.join(templates.toDF("_host", "_fixed"), "_host", "left")
     return rows.withColumn(to, extract(html, "_fixed")).select(*pages.columns, to)

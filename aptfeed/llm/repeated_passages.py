@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.llm.mph import mix64
 from aptfeed.llm.shingles import chunks
-from aptfeed.llm.storage import release, stored
+from aptfeed.llm.storage import bound_batches, release, stored
 
 LENGTH = 400
 GRAM = 128
@@ -225,6 +225,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             rows.append(([{"start": a, "end": b} for a, b in spans], b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
         return pd.DataFrame(rows, columns=["spans", "kept"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.withColumn("_row", F.xxhash64(key, text))
     found = repeated_ranges(rows, "_row", text).toDF("_row", "_covered")
     joined = rows.join(found.hint("merge"), "_row", "left")

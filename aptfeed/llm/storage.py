@@ -31,6 +31,12 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Do the same for the rest of the session, for functions over whole texts whose result the caller writes."""
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def stored(df: DataFrame, label: str, batch_rows: int = 1000) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back."""
     spark = df.sparkSession

@@ -90,7 +90,7 @@ class SubsequenceSVM:
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights.astype(np.float32), bias
 
-    def score(self, words: list[str], chunk: int = 10_000) -> np.ndarray:
+    def score(self, words: list[str], chunk: int = 2_000) -> np.ndarray:
         """The score of each word; -inf for one without a ``head``."""
         out = np.full(len(words), -np.inf)
         for first in range(0, len(words), chunk):
@@ -112,8 +112,8 @@ class SubsequenceSVM:
         root = _inverse_root(table.T @ table)
 
         x = np.empty((len(texts), len(landmarks) + 1))
-        for first in range(0, len(texts), 2000):
-            part = texts[first : first + 2000]
+        for first in range(0, len(texts), 500):
+            part = texts[first : first + 500]
             number, value, owner = subsequences(part)
             at = np.searchsorted(known, number)
             at[(at == len(known)) | (known[np.minimum(at, len(known) - 1)] != number)] = len(known)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aptfeed.llm.storage import bound_batches
 from aptfeed.llm.string_kernel import READ, SYMBOLS, SubsequenceSVM, head, symbols
 
 TRAIN_ROWS = 4_000  # labelled texts that are read for training, half of them toxic if there are as many
@@ -44,7 +45,7 @@ class ToxicityModel:
     shift: float
     known: dict[str, float] = field(default_factory=dict)  # word scores, kept between calls
 
-    def score(self, texts: list[str | None], most_known: int = 500_000) -> np.ndarray:
+    def score(self, texts: list[str | None], most_known: int = 250_000) -> np.ndarray:
         """Probabilities of toxicity."""
         known = self.known
         if len(known) > most_known:
@@ -61,14 +62,15 @@ class ToxicityModel:
 
 def _runs(heads: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """All different runs of five letters, and the numbers of those in each head."""
-    sizes = np.fromiter(map(len, heads), np.int64, len(heads))
-    code = np.append(symbols("".join(heads)), np.zeros(4, np.int64))
-    at = np.arange(sizes.sum())
-    run = at * 0
+    sizes = np.fromiter(map(len, heads), np.int32, len(heads))
+    count = int(sizes.sum())
+    code = np.append(symbols("".join(heads)), np.zeros(4, np.int64)).astype(np.int32)
+    run = np.zeros(count, np.int32)
     for k in range(5):
-        run = run * SYMBOLS + code[at + k]
-    fits = np.repeat(np.cumsum(sizes), sizes) - at >= 5
+        run = run * SYMBOLS + code[k : k + count]
+    fits = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(count, dtype=np.int32) >= 5
     found, number = np.unique(run[fits], return_inverse=True)
+    number = number.astype(np.int32)
     return found, np.split(number, np.cumsum(np.maximum(sizes - 4, 0))[:-1])
 
 
@@ -148,6 +150,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "toxicity") -> DataFrame:
     """``docs`` with the score of each whole text, from 0 to 1. Null and empty texts score as texts without words."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
