@@ -3,11 +3,12 @@
 Documents with equal shingle sets are one from the start. Of the others, bands
 of registers give buckets. In a small bucket every pair is a candidate; in a large
 one, all members are paired with two of them: the one with most company in all its
-buckets, which is the text that the others derive from, and one drawn. Texts that
-share more with each other than with that text also share bands that it lacks,
-and so meet in other buckets. Candidates pass a register estimate and are then
-confirmed on their full sets: first the best partner of each document, then only
-pairs that would join groups.
+buckets, which is the text that the others derive from, and one drawn. Pages of one
+template meet only in large buckets, so the members of these are searched again by
+their full sets: all pairs that share a rare shingle are candidates, and pairs that
+share frequent ones only are counted out if they would join groups. Candidates pass
+a register estimate and are then confirmed on their full sets: first the best
+partner of each document, then only pairs that would join groups.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def sketches(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return rows.mapInPandas(sketch, SKETCH)
 
 
-def _candidates(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a < b`` of ids that share a bucket and whose registers' similarity, ``alike``, is at least ``least``."""
+def _candidates(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs from the buckets that pass ``_alike``, and the ids in large buckets."""
     rows = sets.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = stored(rows.join(shared, "bucket"), "buckets")
@@ -73,6 +74,14 @@ def _candidates(sets: DataFrame, least: float) -> DataFrame:
     pairs = small.select("bucket", "id").join(small.select("bucket", F.col("id").alias("other")), "bucket").where("id < other")
     pairs = pairs.union(rows.where(F.col("size") > SMALL_BUCKET).select("bucket", "id").join(hubs, "bucket").where("id <> other"))
     pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    near = _alike(pairs, sets, least)
+    crowded = stored(rows.where(F.col("size") > SMALL_BUCKET).select("id").distinct(), "crowded")
+    release(rows)
+    return near, crowded
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a < b`` whose registers' similarity, ``alike``, is at least ``least``."""
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -83,9 +92,52 @@ def _candidates(sets: DataFrame, least: float) -> DataFrame:
 
     of = sets.select("id", "registers")
     both = pairs.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b")
-    near = stored(both.select("a", "b", alike("of_a", "of_b").alias("alike")).where(F.col("alike") >= least), "candidates")
+    return stored(both.select("a", "b", alike("of_a", "of_b").alias("alike")).where(F.col("alike") >= least), "candidates")
+
+
+def _common_shingles(shingles: DataFrame) -> DataFrame:
+    """The shingles that several sets have, those in the same sets as one class.
+
+    A row for each class (``size``, the number of its sets, and ``members``, a hash of them) and set, with
+    ``weight``, the number of shingles in the class.
+    """
+    rows = shingles.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # 48 bits of each hash, so that the sum doesn't overflow.
+    members = F.sum(F.shiftright(F.xxhash64("id"), 16)).alias("members")
+    classes = rows.groupBy("shingle").agg(F.count("*").alias("size"), members).where("size > 1")
+    return stored(rows.join(classes, "shingle").groupBy("size", "members", "id", "n").agg(F.count("*").alias("weight")), "common")
+
+
+def _rare_pairs(common: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` that share a shingle of at most ``SMALL_BUCKET`` sets and are near enough in size."""
+    rare = common.where(F.col("size") <= SMALL_BUCKET)
+    one, two = (rare.select("size", "members", F.col("id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
+    near = f"a < b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    return one.join(two, ["size", "members"]).where(near).select("a", "b").distinct()
+
+
+def _links_across(common: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between groups by shingles of more than ``SMALL_BUCKET`` sets alone.
+
+    Only sets that consist mostly of such shingles can have them. In each class, the sets
+    outside its largest group are compared with all, so a large group isn't compared with itself.
+    """
+    of = ["size", "members"]
+    frequent = common.where(F.col("size") > SMALL_BUCKET)
+    filled = frequent.groupBy("id").agg(F.sum("weight").alias("filled"), F.max("n").alias("of")).where(f"100 * filled >= {percent} * of")
+    rows = frequent.join(filled.drop("of"), "id").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    rows = stored(rows, "frequent")
+    per_group = rows.groupBy(*of, "group").agg(F.count("*").alias("sets"), F.min("n").alias("least"))
+    several = per_group.groupBy(*of).agg(F.max(F.struct("sets", "group"))["group"].alias("main"), F.min("least").alias("least"), F.count("*").alias("groups"))
+    apart = rows.join(several.where("groups > 1"), of).where(f"{100 + percent} * filled >= {percent} * (n + least)")
+    one = apart.where("group <> main").select(*of, "weight", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "filled", "group")])
+    two = apart.select(*of, "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "filled", "group")])
+    once = "group_a <> group_b and (group_b = main or id_a < id_b)"
+    both = one.join(two, of).where(f"{once} and {100 + percent} * least(filled_a, filled_b) >= {percent} * (n_a + n_b)")
+    pairs = both.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("n"))
+    found = stored(pairs.agg(F.sum("weight").alias("both")).where(f"{100 + percent} * both >= {percent} * n").select("a", "b"), "links")
     release(rows)
-    return near
+    return found
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -96,7 +148,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
@@ -110,12 +161,12 @@ def _full_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, width: int)
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in chunks(texts):
-                yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [s.tobytes() for s in shingle_sets(texts[a:b], width)]})
+                yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [s.view(np.int64) for s in shingle_sets(texts[a:b], width)]})
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     # The ids grow with the documents, so they are never broadcast.
     rows = rows.join(ids.hint("merge"), "id", "left_semi")
-    return rows.mapInPandas(full, "id long, shingles binary")
+    return rows.mapInPandas(full, "id long, shingles array<long>")
 
 
 def near_duplicate_groups(
@@ -136,10 +187,14 @@ def near_duplicate_groups(
     sketched, found = found, stored(found.select("id", *same), "sets")
     release(sketched)
 
-    pairs = _candidates(sets, similarity - SLACK)
-    release(sets)
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    percent = round(similarity * 100)
+    near, crowded = _candidates(sets, similarity - SLACK)
+    ends = near.select(F.col("a").alias("id")).union(near.select("b")).union(crowded).distinct()
     shingles = stored(_full_sets(docs, ends, key, text, width), "shingles")
+    common = _common_shingles(shingles.join(crowded.hint("merge"), "id", "left_semi"))
+    more = _alike(_rare_pairs(common, percent).join(near, ["a", "b"], "left_anti"), sets, similarity - SLACK)
+    pairs = near.union(more)
+    release(sets, crowded)
     full = shingles.dropDuplicates(["id"])
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")).union(
         pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
@@ -152,8 +207,13 @@ def near_duplicate_groups(
         .join(groups.toDF("b", "group_b"), "b", "left")
         .where("coalesce(group_a, a) <> coalesce(group_b, b)")
     )
-    groups = connected_components(links.union(_confirmed(apart, full, similarity)))
-    release(shingles, pairs, links)
+    joined = stored(links.union(_confirmed(apart, full, similarity)), "links")
+    groups = connected_components(joined)
+    release(shingles, near, more, links)
+    across = _links_across(common, groups, percent)
+    if not across.isEmpty():
+        groups = connected_components(joined.union(across))
+    release(common, joined, across)
 
     of_first = first.join(groups.toDF("first", "group"), "first", "left").select(*same, F.coalesce("group", "first").alias("group"))
     return found.select("id", *same).join(of_first, same, "left").select(

@@ -82,6 +82,27 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_near_duplicates_among_pages_of_a_template(spark):
+    # Pages of 425 template words and 75 of their own; every tenth takes some of these from the page before.
+    own = [[f"w{i}x{k}" for k in range(75)] for i in range(400)]
+    for i in range(9, 400, 10):
+        own[i][:20] = own[i - 1][:20]
+    # Pages of common parts alone, each in a dozen pages or more.
+    parts = [[f"p{i}x{k}" for k in range(40)] for i in range(12)]
+    mixed = [sum((p for i, p in enumerate(parts) if i not in (a, b)), []) for a in range(12) for b in range(a)]
+    texts = [" ".join([f"t{k}" for k in range(425)] + o) for o in own] + [" ".join(m) for m in mixed]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_key(near_duplicates.near_duplicate_groups(table), "id", "component_id")
+    assert len(set(group)) > 300 and got == dict(enumerate(group))
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (60, 60), (None, 1)]
     got = by_key(connected_components(spark.createDataFrame(links, "a long, b long")), "id", "component_id")
