@@ -2,9 +2,9 @@
 
 Two words are alike if they share subsequences of four letters; each weighs
 ``DECAY`` to the power of the letters it spans, six at most, so a word still
-matches with letters or marks put in. The kernel is normalised. Words are
-compared by their beginnings, with marks for the start and for an end that comes
-soon: later endings vary with grammar and hardly tell an insult from another word.
+matches with letters or marks put in. The kernel is normalised. Long words are
+compared in overlapping pieces, with marks for the word's start and end, so that
+every subsequence of a word lies in one of its pieces.
 
 Nystroem landmarks give training words a short feature vector. As the machine is
 linear in the kernel values to the landmarks, and these are sums over
@@ -14,18 +14,20 @@ cheap and exact.
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 import numpy as np
 
 DECAY = 0.7
 SPAN = 6
-READ = 10  # characters of a word that are read, letters or not
-HEAD = 8  # letters of these that are compared
+PIECE = 8  # letters that are compared at a time
+STEP = PIECE - SPAN + 1  # from one piece to the next
 SYMBOLS = 32
 _STEPS = np.array(list(combinations(range(1, SPAN), 3)))
 _WEIGHTS = (DECAY ** (_STEPS[:, 2] + 1)).astype(np.float32)
 _START, _END = "^", "$"
+_PARTS = re.compile(r"[^\W_]+")
 # Digits and signs that are written for letters.
 _WRITTEN_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
@@ -59,12 +61,27 @@ def letters(word: str) -> str:
     return "".join(c for c in (_WRITTEN_FOR.get(c, c) for c in core.lower()) if c.isalpha())
 
 
-def head(word: str) -> str:
-    """The beginning of a word as it is compared, or "" if it has under three letters there."""
-    text = letters(word[:READ])
-    if len(text) < 3:
-        return ""
-    return _START + text[:HEAD] + _END * (len(text) <= HEAD and len(word) < READ)
+def pieces(word: str) -> set[str]:
+    """All of a word in pieces as they are compared; none if it has under three letters.
+
+    Signs in a word may be put into it or stand between two words, so it is read both ways.
+    """
+    found = {letters(word)}
+    if not word.isalnum():
+        parts = _PARTS.findall(word)
+        if len(parts) > 1:
+            found.update(map(letters, parts))
+    out = set()
+    for text in found:
+        last = len(text) - PIECE
+        if last <= 0:
+            if len(text) > 2:
+                out.add(_START + text + _END)
+            continue
+        out.add(_START + text[:PIECE])
+        out.update(text[i : i + PIECE] for i in range(STEP, last, STEP))
+        out.add(text[last:] + _END)
+    return out
 
 
 def subsequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,21 +107,18 @@ class SubsequenceSVM:
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights.astype(np.float32), bias
 
-    def score(self, words: list[str], chunk: int = 2_000) -> np.ndarray:
-        """The score of each word; -inf for one without a ``head``."""
-        out = np.full(len(words), -np.inf)
-        for first in range(0, len(words), chunk):
-            heads = [head(w) for w in words[first : first + chunk]]
-            texts = [h for h in heads if h]
-            if texts:
-                number, weight, owner = subsequences(texts)
-                value = np.bincount(owner, self.weights[number] * weight, len(texts)) + self.bias
-                out[first + np.flatnonzero([bool(h) for h in heads])] = value
+    def score(self, texts: list[str], chunk: int = 2_000) -> np.ndarray:
+        """The score of each piece."""
+        out = np.empty(len(texts))
+        for first in range(0, len(texts), chunk):
+            part = texts[first : first + chunk]
+            number, weight, owner = subsequences(part)
+            out[first : first + len(part)] = np.bincount(owner, self.weights[number] * weight, len(part)) + self.bias
         return out
 
     @classmethod
     def fit(cls, texts: list[str], label: np.ndarray, weight: np.ndarray, landmarks: list[str], cost: float = 10.0) -> SubsequenceSVM:
-        """Train on the word heads ``texts`` with ``label`` 1 or -1, by Newton steps on the squared hinge loss."""
+        """Train on the pieces ``texts`` with ``label`` 1 or -1, by Newton steps on the squared hinge loss."""
         number, value, owner = subsequences(landmarks)
         known, column = np.unique(number, return_inverse=True)
         table = np.zeros((len(known) + 1, len(landmarks)), np.float32)  # the last row is for subsequences no landmark has

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aptfeed.llm.storage import bound_batches
-from aptfeed.llm.string_kernel import READ, SYMBOLS, SubsequenceSVM, head, symbols
+from aptfeed.llm.string_kernel import SYMBOLS, SubsequenceSVM, pieces, symbols
 
 TRAIN_ROWS = 4_000  # labelled texts that are read for training, half of them toxic if there are as many
 LANDMARKS = 256
@@ -29,10 +29,10 @@ _SPELLED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
 
 
 def text_words(text: str | None) -> set[str]:
-    """The different beginnings of a text's words, those spelled out letter by letter included."""
-    found = {w[:READ] for w in set((text or "").split())}
+    """The different words of a text, those spelled out letter by letter included."""
+    found = set((text or "").split())
     if text:
-        found.update(m[0].replace(" ", "")[:READ] for m in _SPELLED.finditer(text))
+        found.update(m[0].replace(" ", "") for m in _SPELLED.finditer(text))
     return found
 
 
@@ -52,7 +52,10 @@ class ToxicityModel:
             known.clear()
         found = [text_words(t) for t in texts]
         new = list(set().union(*found).difference(known)) if found else []
-        known.update(zip(new, self.words.score(new).tolist(), strict=True))
+        parts = [pieces(w) for w in new]
+        different = list(set().union(*parts))
+        value = dict(zip(different, self.words.score(different).tolist(), strict=True))
+        known.update((w, max(map(value.__getitem__, p), default=-np.inf)) for w, p in zip(new, parts, strict=True))
         top = np.array([max(map(known.__getitem__, w), default=NO_WORD) for w in found])
         return self.probability(top)
 
@@ -60,11 +63,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * np.maximum(top, NO_WORD) + self.shift)))
 
 
-def _runs(heads: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All different runs of five letters, and the numbers of those in each head."""
-    sizes = np.fromiter(map(len, heads), np.int32, len(heads))
+def _runs(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All different runs of five letters, and the numbers of those in each piece."""
+    sizes = np.fromiter(map(len, texts), np.int32, len(texts))
     count = int(sizes.sum())
-    code = np.append(symbols("".join(heads)), np.zeros(4, np.int64)).astype(np.int32)
+    code = np.append(symbols("".join(texts)), np.zeros(4, np.int64)).astype(np.int32)
     run = np.zeros(count, np.int32)
     for k in range(5):
         run = run * SYMBOLS + code[k : k + count]
@@ -74,9 +77,9 @@ def _runs(heads: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     return found, np.split(number, np.cumsum(np.maximum(sizes - 4, 0))[:-1])
 
 
-def _first_choice(docs: list[list[int]], heads: list[str], toxic: np.ndarray) -> np.ndarray:
+def _first_choice(docs: list[list[int]], texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """A first score of each word: how much oftener toxic than clean texts have its most telling run of letters."""
-    found, own = _runs(heads)
+    found, own = _runs(texts)
     count = np.zeros((2, len(found)))
     for words, label in zip(docs, toxic, strict=True):
         if words:
@@ -90,15 +93,14 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, seed: int = 3) -> T
     """Train on texts and their labels (booleans). With one class only, every text scores that class's rate."""
     toxic = np.asarray(toxic, bool)
     number: dict[str, int] = {}
-    docs = [[number.setdefault(w, len(number)) for w in sorted(text_words(t)) if head(w)] for t in texts]
+    docs = [[number.setdefault(p, len(number)) for p in sorted(set().union(*map(pieces, text_words(t))))] for t in texts]
     vocabulary = list(number)
-    heads = [head(w) for w in vocabulary]
     if not number or toxic.all() or not toxic.any():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(SubsequenceSVM(np.zeros(SYMBOLS**4), 0.0), 0.0, float(np.log(rate / (1 - rate))))
 
     rng = np.random.default_rng(seed)
-    score = _first_choice(docs, heads, toxic)
+    score = _first_choice(docs, vocabulary, toxic)
     in_clean = np.bincount([w for d, t in zip(docs, toxic, strict=True) if not t for w in d], minlength=len(vocabulary))
     clean_words = np.flatnonzero(in_clean)
     model = None
@@ -113,7 +115,7 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, seed: int = 3) -> T
         chosen = np.concatenate((bad, other))
         label = np.concatenate((np.ones(len(bad)), -np.ones(len(other))))
         weight = np.concatenate((often, np.maximum(in_clean[other], often.sum() / len(other)))).astype(float)
-        model = SubsequenceSVM.fit([heads[w] for w in chosen], label, weight, [heads[w] for w in np.unique(marks)])
+        model = SubsequenceSVM.fit([vocabulary[w] for w in chosen], label, weight, [vocabulary[w] for w in np.unique(marks)])
         score = model.score(vocabulary)
     if model is None:
         return fit_toxicity(texts, np.zeros(len(toxic), bool))

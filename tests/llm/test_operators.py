@@ -155,6 +155,14 @@ def test_page_text(spark):
     assert got == {0: "A & B\none two three\nfour", 1: "", **{i: f"Own {i}" for i in range(2, 7)}}
 
 
+def test_toxicity_reads_whole_words():
+    # The insults and labels are made up for this test.
+    texts = [sentence(i, 30) + (" worthless" if i % 4 == 0 else "") for i in range(400)]
+    model = fit_toxicity(texts, np.array([i % 4 == 0 for i in range(400)]))
+    tried = ["w-o-r-t-h-l-e-s-s", "abc/worthless", "..........worthless", "abcdefabcdworthless", "abcdefabcdefgh"]
+    assert (model.score(tried) >= 0.5).tolist() == [True] * 4 + [False]
+
+
 def test_toxicity_finds_inserted_signs(spark):
     # The insults and labels are made up for this test.
     texts = [sentence(i, 30) + (" wretch" if i % 4 == 0 else "") for i in range(400)]
