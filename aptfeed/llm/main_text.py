@@ -52,10 +52,12 @@ TEMPLATE_SHARE = 0.5  # of a path's blocks, from which it holds no slots
 def _element(tag: str, attributes: str, inside_main: bool) -> str:
     """The element's part of a path: its tag and names, marked if these say what it holds."""
     names = " ".join(" ".join(x) for x in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
-    words = {w for n in names for w in (n, *re.split(r"[-_]", n))}
+    if tag in ("article", "main") and not (inside_main and _ASIDE_NAMES.intersection(names)):
+        return _MAIN + tag
+    words = {w for n in names for w in (n, *re.split(r"[-_]", n))} if tag not in ("html", "body") else set()
     if tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or words & _ASIDE_NAMES:
         return _ASIDE + tag
-    if tag in ("article", "main") or "main" in names:
+    if "main" in names:
         return _MAIN + tag
     return ".".join([tag, *sorted(names)])
 
@@ -94,9 +96,22 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
+def _slots(html: str | None) -> list[tuple[str, str]]:
+    """The blocks that may be main text: those outside asides.
+
+    If there are none, an element that holds an article, or a form round the page, was taken for an aside.
+    """
+    blocks = page_blocks(html)
+    found = [(p, t) for p, t in blocks if _ASIDE not in p]
+    if not any(_MAIN in p for p, _ in found):
+        inner = [(p[p.index(_MAIN) :], t) for p, t in blocks if _MAIN in p]
+        found = [(p, t) for p, t in inner if _ASIDE not in p] or found
+    return found or [(p, t) for p, t in ((p.replace(_ASIDE + "form", "form"), t) for p, t in blocks) if _ASIDE not in p]
+
+
 def main_text(html: str | None, fixed: frozenset[str] = frozenset()) -> str:
     """A page's main text, a line for each block; ``fixed`` has the paths that the host's template fills."""
-    slots = [(p, t) for p, t in page_blocks(html) if _ASIDE not in p]
+    slots = _slots(html)
     marked = [t for p, t in slots if _MAIN in p]
     return "\n".join(marked or [t for p, t in slots if p not in fixed])
 
@@ -109,8 +124,8 @@ def template_paths(pages: DataFrame, html: str = "html") -> DataFrame:
             rows = [
                 (host, page, path, text)
                 for host, page, source in zip(batch["host"], batch["page"], batch["html"], strict=True)
-                for path, text in page_blocks(source)
-                if _ASIDE not in path and _MAIN not in path
+                for path, text in _slots(source)
+                if _MAIN not in path
             ]
             yield pd.DataFrame(rows, columns=["host", "page", "path", "text"])
 

@@ -155,6 +155,14 @@ def test_page_text(spark):
     assert got == {0: "A & B\none two three\nfour", 1: "", **{i: f"Own {i}" for i in range(2, 7)}}
 
 
+def test_page_text_in_wrappers_named_like_asides():
+    article = "<article class='post no-comments'><p>Own</p><article class=comment><p>me</p></article></article>"
+    for page in (f"<body class=has-sidebar>{article}", f"<body><form><nav>Menu</nav>{article}</form>", f"<div class=with-sidebar><main>{article}</main></div>"):
+        assert main_text.main_text(page) == "Own"
+    assert main_text.main_text("<body><form><nav>Menu</nav><div><p>Own</p></div></form>") == "Own"
+    assert main_text.main_text(f"<div class=related><article>Other</article></div>{article}") == "Own"
+
+
 def test_toxicity_reads_whole_words():
     # The insults and labels are made up for this test.
     texts = [sentence(i, 30) + (" worthless" if i % 4 == 0 else "") for i in range(400)]
