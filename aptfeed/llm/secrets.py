@@ -16,14 +16,18 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-# A string that may be a random key: letters, digits and the signs of base 64, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# A string that may be a random key: letters, digits and the signs of base 64.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
-# Least entropy of a window, in bits a character, for strings of digits, of hexadecimal digits and of all signs.
-LEAST = {r"^[0-9+/_=-]+$": 9.0, r"^[0-9a-fA-F]+$": 2.9, "": 3.7}
-# Strings that look random but are no secrets: samples, runs of the alphabet or digits, addresses and paths.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|x{6}|abcdefgh|12345678|//|^[a-z]+([-_/][a-z]+)+[0-9]{0,4}$"
+# Least entropy of a window, in bits a character, for strings of digits, of hexadecimal digits, of letters (words come near 3.9) and of all signs.
+LEAST = {r"^[0-9+/_=-]+$": 3.0, r"^[0-9a-fA-F]+$": 2.9, r"^[A-Za-z+/_=-]+$": 3.9, "": 3.7}
+# Strings that look random but are no secrets: those made up of sample words and runs of the alphabet or digits, addresses and paths.
+_RUNS = "|".join("abcdefghijklmnopqrstuvwxyz"[:n] for n in range(26, 7, -1))
+ALLOWED = (
+    rf"(?i)^(?:example|sample|dummy|placeholder|your|test|api|key|secret|token|password|x{{6,}}|{_RUNS}|0?12345678(?:90?)?|[+/_=-])+$"
+    r"|^//|^[a-z]+([-_/][a-z]+)+[0-9]{0,4}$"
+)
 
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 

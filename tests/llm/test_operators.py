@@ -147,6 +147,15 @@ def test_secrets(spark):
     assert got == {0: "assign:16:28,hex:29:93,access:94:116", 1: "entropy:0:24", 2: "", 3: ""}
 
 
+def test_random_strings_with_signs_digits_or_letters_only(spark):
+    # All credentials are made up for this test.
+    keys = ["k9Zq3LmX7p//t2VbN8wYc5HdJ", "k9Zq3sampleRt2VbN8wYc5HdJ", "83920571648302957146", "kWZqsLmXbpRtfVbNgwYcjHdJ"]
+    plain = ["//cdn/a8f3k2m9x7q1z5w0b4", "internationalisation", "some/long-path/to_a_file", "11111111112222222222", "-" * 30]
+    df = spark.createDataFrame(list(enumerate(keys + plain)), "doc_id long, text string")
+    got = by_key(secrets.with_secrets(df).withColumn("s", secrets.listed(secrets.F.col("secrets"))), "doc_id", "s")
+    assert list(got.values()) == [f"entropy:0:{len(k)}" for k in keys] + [""] * len(plain)
+
+
 def test_page_text(spark):
     page = "<html><body><nav>Menu</nav><article><h1>A &amp; B</h1><p>one <b>two</b>\n three<div class='comments'><p>me</div><p>four</article><footer>f</footer>"
     plain = "<body><div class=top>Our site</div><div class=text><p>Own {}</p></div>"
