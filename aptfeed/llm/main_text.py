@@ -1,20 +1,19 @@
 """Extract the main text of web pages, with templates deduced from the pages of each host.
 
 A page is read as blocks of text, each with the path of elements round it. Blocks
-that occur in the same pages equally often form an equivalence class. Classes that
-span several pages are what a host's template writes; paths filled mostly by them hold no
-text of a page's own. The blocks left in the other paths are the slots. Paths through elements
-that say what they are (menus, adverts, comments) are never slots, and where a page marks
-its article, only slots in there count.
-
-Occurrence vectors are compared by a sum of hashes over the pages, which merges
-across tasks: no host's pages are gathered anywhere.
+that most pages of a host have are what its template writes, in articles as well. The
+blocks left are the slots. Paths through elements that say what they are (menus, adverts,
+comments) are never slots, and where a page marks its article, only slots in there count.
+
+Only counts of blocks are merged across tasks: no host's pages are gathered anywhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -45,8 +44,8 @@ _ASIDE_NAMES = frozenset(
 _MAIN = "*"  # marks an element that holds the article
 _ASIDE = "!"  # marks one that holds none of it
 
-MIN_PAGES = 3  # that a class spans before it counts as template
-TEMPLATE_SHARE = 0.5  # of a path's blocks, from which it holds no slots
+MIN_PAGES = 3  # that have a block before it counts as template
+TEMPLATE_SHARE = 0.5  # of a host's pages that have a block, or of a path's blocks that several pages have
 
 
 def _element(tag: str, attributes: str, inside_main: bool) -> str:
@@ -109,35 +108,43 @@ def _slots(html: str | None) -> list[tuple[str, str]]:
     return found or [(p, t) for p, t in ((p.replace(_ASIDE + "form", "form"), t) for p, t in blocks) if _ASIDE not in p]
 
 
-def main_text(html: str | None, fixed: frozenset[str] = frozenset()) -> str:
-    """A page's main text, a line for each block; ``fixed`` has the paths that the host's template fills."""
+def _block_hash(path: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(html: str | None, fixed: frozenset[int] = frozenset()) -> str:
+    """A page's main text, a line for each block; ``fixed`` has the hashes of the blocks that the host's template writes."""
     slots = _slots(html)
-    marked = [t for p, t in slots if _MAIN in p]
-    return "\n".join(marked or [t for p, t in slots if p not in fixed])
+    slots = [(p, t) for p, t in slots if _MAIN in p] or slots
+    return "\n".join(t for p, t in slots if not fixed or _block_hash(p, t) not in fixed)
 
 
-def template_paths(pages: DataFrame, html: str = "html") -> DataFrame:
-    """``host`` and ``fixed``, the paths that each host's template fills with its own text."""
+def template_blocks(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``host`` and ``fixed``, the hashes of the blocks that each host's template writes.
+
+    Copies of a page count once. A block that several pages have is the template's if
+    most pages of the host have it or, outside articles, if its path holds mostly such blocks.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (host, page, path, text)
+                (host, page, path, _block_hash(path, text), count)
                 for host, page, source in zip(batch["host"], batch["page"], batch["html"], strict=True)
-                for path, text in _slots(source)
-                if _MAIN not in path
+                for (path, text), count in Counter(_slots(source)).items()
             ]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "text"])
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "token", "count"])
 
-    source = pages.select("host", F.xxhash64("url", html).alias("page"), F.col(html).alias("html"))
-    blocks = source.mapInPandas(read, "host string, page long, path string, text string")
-    per_page = blocks.groupBy("host", "path", F.xxhash64("path", "text").alias("token"), "page").count()
-    vector = F.sum(F.xxhash64("page", "count").cast("decimal(38,0)")).alias("vector")
-    tokens = stored(per_page.groupBy("host", "path", "token").agg(F.count("*").alias("pages"), F.sum("count").alias("blocks"), vector), "tokens")
-    classes = tokens.where(f"pages >= {MIN_PAGES}").select("host", "vector").distinct().withColumn("shared", F.lit(1))
-    share = F.sum(F.when(F.col("shared") == 1, F.col("blocks")).otherwise(0)) / F.sum("blocks")
-    paths = tokens.join(classes, ["host", "vector"], "left").groupBy("host", "path").agg(share.alias("share"))
-    return paths.where(F.col("share") >= TEMPLATE_SHARE).groupBy("host").agg(F.collect_list("path").alias("fixed"))
+    source = pages.select("host", F.xxhash64(html).alias("page"), F.col(html).alias("html"))
+    blocks = source.mapInPandas(read, "host string, page long, path string, token long, count long")
+    per_page = blocks.groupBy("host", "path", "token", "page").agg(F.max("count").alias("count"))
+    tokens = stored(per_page.groupBy("host", "path", "token").agg(F.count("*").alias("pages"), F.sum("count").alias("blocks")), "tokens")
+    of_host = source.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
+    share = F.sum(F.when(F.col("pages") >= MIN_PAGES, F.col("blocks")).otherwise(0)) / F.sum("blocks")
+    paths = tokens.where(~F.contains("path", F.lit(_MAIN))).groupBy("host", "path").agg(share.alias("share"))
+    several = tokens.where(F.col("pages") >= MIN_PAGES).join(of_host, "host").join(paths, ["host", "path"], "left")
+    fixed = several.where((F.col("pages") > TEMPLATE_SHARE * F.col("of_host")) | (F.col("share") >= TEMPLATE_SHARE))
+    return fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"))
 
 
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", to: str = "main_text") -> DataFrame:
@@ -146,7 +153,7 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", to: s
     Pages without a valid address share a template. Repeated rows are allowed.
     """
     hosts = pages.select(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit("")).alias("host"), F.col(url).alias("url"), F.col(html).alias("html"))
-    templates = stored(template_paths(hosts), "templates")
+    templates = stored(template_blocks(hosts), "templates")
 
     @F.pandas_udf("string")
     def extract(sources: pd.Series, fixed: pd.Series) -> pd.Series:

@@ -164,6 +164,19 @@ def test_page_text(spark):
     assert got == {0: "A & B\none two three\nfour", 1: "", **{i: f"Own {i}" for i in range(2, 7)}}
 
 
+def test_page_text_without_template_blocks(spark):
+    marked = "<article><p>Own {0}</p><p>Subscribe now</p><p>{1}</p></article>"
+    plain = "<body><p>Our site</p><p>Welcome</p><p>Own {0}</p>"
+    rows = [(i, f"http://a/{i}", marked.format(i, "Seen thrice" if i < 3 else f"More {i}")) for i in range(10)]
+    rows += [(i, f"http://b/{i}", plain.format(i)) for i in range(10, 15)] + [(i, f"http://c/{i}", marked.format(0, "Copy")) for i in range(15, 20)]
+    got = by_key(main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "main_text")
+    assert got == {
+        **{i: f"Own {i}\n" + ("Seen thrice" if i < 3 else f"More {i}") for i in range(10)},
+        **{i: f"Own {i}" for i in range(10, 15)},
+        **{i: "Own 0\nSubscribe now\nCopy" for i in range(15, 20)},
+    }
+
+
 def test_page_text_in_wrappers_named_like_asides():
     article = "<article class='post no-comments'><p>Own</p><article class=comment><p>me</p></article></article>"
     for page in (f"<body class=has-sidebar>{article}", f"<body><form><nav>Menu</nav>{article}</form>", f"<div class=with-sidebar><main>{article}</main></div>"):
