@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aptfeed.llm import (
     common_lines,
     decontaminate,
+    language_id,
     main_text,
     mixing,
     near_duplicates,
@@ -127,3 +128,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     pages = main_text.with_main_text(read_table(spark, folder, "pages"), to="text")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _unseen(key: str):
+    return F.crc32(F.col(key).cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model trained on three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.train_language(docs.where(~_unseen("doc_id")))
+    found = language_id.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _unseen("doc_id").alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score", "language.sure")
