@@ -27,25 +27,25 @@ CONTEXT = ["resp_id", "req_code", "deal_ymd", "page_no"]
 ON_ERROR_MODES = ("quarantine", "drop_response")
 
 
-def feed_items(feed: DataFrame, once: bool = True) -> DataFrame:
-    """Raw item rows (request context, ``item_no``, eleven raw fields) of usable responses.
+def feed_items(feed: DataFrame, once: bool = True, keep: list[str] = CONTEXT) -> DataFrame:
+    """Raw item rows (columns ``keep`` of the response, ``item_no``, eleven raw fields) of usable responses.
 
     With ``once``, stored copies of a response contribute their items once.
     """
     if once:
         feed = feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"])
-    return extract_items(feed, keep=CONTEXT)
+    return extract_items(feed, keep=keep)
 
 
 def classified_items(
-    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True
+    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True, keep: list[str] = CONTEXT
 ) -> DataFrame:
     """Items with region labels, ``trade_date`` and ``reject_reason``.
 
     ``label_by='item'`` uses each item's own region code; ``'request'`` uses
     the code that was requested and ignores the item's tag.
     """
-    items = feed_items(feed, once=once)
+    items = feed_items(feed, once=once, keep=keep)
     if label_by == "request":
         labelled = label_from_request(items, dim, "req_code")
     else:
