@@ -1,77 +1,71 @@
-"""Split stored feed responses into item elements and read their fields.
-
-Each response body is one XML document. The parse is a narrow, per-row step
-with no shuffle: ``from_xml`` (PERMISSIVE, with a corrupt-record column)
-decides whether the whole document is well-formed and reads ``totalCount``;
-a regular expression lists the ``item`` elements anywhere in the document with
-their exact source text, in document order; ``from_xml`` on each element then
-reads the child tags with an all-string schema, so lot ``007`` stays ``007``
-and whitespace, tabs and U+3000 survive.
-
-Limit: item elements are located by pattern, so an ``item`` element inside
-another would cut that one at the first closing tag. The feed has none.
+"""Read stored feed responses: facts about each document, its item elements, and their fields.
+
+Each body is one XML document, which an XML parser reads once, in Python on the
+executors; Spark hands it over in Arrow batches of bounded size. So nested items, items
+in comments or CDATA sections, and text or a second root after the first count as XML
+says. The step is narrow: no shuffle, and one row per item comes straight out of it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree
+from xml.parsers import expat
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aptfeed.functions.text import empty_to_null, strip_text
-from aptfeed.schemas import ITEM_TAGS
+from aptfeed.functions.text import strip_text
+from aptfeed.schemas import ITEM_TAGS, RAW_ITEM_COLUMNS
 
-# One item element: the opening tag (optionally with attributes) through its
-# closing tag, or a self-closing tag. Matches ``<item>`` but not ``<items>``.
-# Comments and CDATA sections match as a whole, so that no item starts or ends inside one.
-_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-ITEM_PATTERN = rf"(?s){_OPAQUE}|<item(?:\s[^>]*?)?(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/item\s*>))*+</item\s*>)"
-# An ``items`` element, opening or self-closing.
-ITEMS_ELEMENT_PATTERN = r"<items(?:\s[^>]*)?/?>"
+CONTEXT = ["resp_id", "req_code", "deal_ymd"]
+FIELD_OF_TAG = {tag: i for i, (tag, _) in enumerate(ITEM_TAGS)}
+FACTS = "well_formed boolean, has_items_element boolean, total_count string, n_items int"
+BATCH_ITEMS = 20_000  # items that a task gathers before it hands them on
+# An item's opening tag; the group is filled if the element ends there.
+_OPENING = re.compile(rb"<item(?:\s+[^\s=]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*(/?)>")
 
-_CORRUPT = "_corrupt_record"
-# Whole-document parse: only what the jobs read from the envelope.
-DOC_SCHEMA = f"body struct<totalCount string>, {_CORRUPT} string"
-# Per-item parse: every read tag as an array, so a repeated tag keeps its
-# first occurrence (a plain string field would keep the last one).
-ITEM_SCHEMA = ", ".join(f"`{tag}` array<string>" for tag, _ in ITEM_TAGS) + f", {_CORRUPT} string"
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "ignoreSurroundingSpaces": "false",
-}
 
+def _root(body: str | None) -> ElementTree.Element | None:
+    """The root element of a well-formed document, else None."""
+    try:
+        return ElementTree.fromstring(body) if body is not None else None
+    except ElementTree.ParseError:
+        return None
 
-def parse_document(body: Column) -> Column:
-    """The envelope fields and corrupt-record marker of one XML document."""
-    return F.from_xml(body, DOC_SCHEMA, XML_OPTIONS)
+
+def _facts(bodies: pd.Series) -> pd.DataFrame:
+    found = []
+    for root in map(_root, bodies):
+        if root is None:
+            found.append((False, False, None, 0))
+        else:
+            items = next(root.iter("items"), None) is not None
+            found.append((True, items, root.findtext("body/totalCount"), sum(1 for _ in root.iter("item"))))
+    return pd.DataFrame(found, columns=["well_formed", "has_items_element", "total_count", "n_items"])
 
 
 def with_document_checks(responses: DataFrame) -> DataFrame:
-    """Add per-response parse facts, without shuffling.
+    """Add facts about each response's document, without shuffling.
 
-    Adds ``ok_status`` (HTTP 200), ``well_formed`` (a body that parses as
-    XML), ``has_items_element``, ``total_count`` (``totalCount`` as a bigint,
-    null if absent or not a number), ``item_xml`` (the item elements' source
-    text, in document order; empty unless the response is HTTP 200 with a
-    well-formed body) and ``n_items``, its size.
+    Adds ``ok_status`` (HTTP 200), ``well_formed`` (a body that parses as XML),
+    ``has_items_element``, ``total_count`` (``totalCount`` as a bigint, null if absent or not
+    a number) and ``n_items``, the item elements (0 unless the response is HTTP 200).
     """
-    body = F.col("body")
-    doc = parse_document(body)
-    parsed = responses.withColumn("_doc", F.when(body.isNotNull(), doc))
-    well_formed = body.isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
+    # Not deterministic, as far as Spark is told, so that no filter parses a document once more.
+    parsed = responses.withColumn("_doc", F.pandas_udf(_facts, FACTS).asNondeterministic()("body"))
+    total = strip_text("_doc.total_count")
     ok = F.coalesce(F.col("http_status") == F.lit(200), F.lit(False))
-    usable = ok & well_formed
-    items = F.when(usable, F.filter(F.regexp_extract_all(body, F.lit(ITEM_PATTERN), 0), lambda x: x.startswith("<item"))).otherwise(
-        F.array().cast("array<string>")
-    )
-    total = strip_text("_doc.body.totalCount")
     return (
         parsed.withColumn("ok_status", ok)
-        .withColumn("well_formed", well_formed)
-        .withColumn("has_items_element", well_formed & body.rlike(ITEMS_ELEMENT_PATTERN))
+        .withColumn("well_formed", F.col("_doc.well_formed"))
+        .withColumn("has_items_element", F.col("_doc.has_items_element"))
         .withColumn("total_count", F.when(total.rlike(r"^[0-9]+$"), total.try_cast("bigint")))
-        .withColumn("item_xml", items)
-        .withColumn("n_items", F.size("item_xml"))
+        .withColumn("n_items", F.when(ok, F.col("_doc.n_items")).otherwise(0))
         .drop("_doc")
     )
 
@@ -81,55 +75,97 @@ def good_fetch(responses_checked: DataFrame) -> Column:
     return F.col("ok_status") & F.col("has_items_element")
 
 
-def explode_items(responses_checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per item element of HTTP 200, well-formed responses.
+def item_sources(body: str) -> list[tuple[str]] | None:
+    """The exact source text of each item element, in the order in which they open; None if not well-formed."""
+    data = body.encode()
+    found: list[tuple[int, int]] = []
+    is_open: list[int] = []
+    parser = expat.ParserCreate("utf-8")
+
+    def start(tag: str, _: dict) -> None:
+        if tag == "item":
+            at = parser.CurrentByteIndex
+            opening = _OPENING.match(data, at)
+            is_open.append(len(found))
+            found.append((at, opening.end() if opening[1] else 0))
+
+    def end(tag: str) -> None:
+        if tag == "item":
+            at, known = found[number := is_open.pop()]
+            found[number] = at, known or data.index(b">", parser.CurrentByteIndex) + 1
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    try:
+        parser.Parse(data, True)
+    except expat.ExpatError:
+        return None
+    return [(data[a:b].decode(),) for a, b in found]
+
+
+def item_fields(body: str) -> list[list[str | None]] | None:
+    """The eleven raw fields of each item element; None if the document isn't well-formed."""
+    root = _root(body)
+    if root is None:
+        return None
+    found = []
+    for item in root.iter("item"):
+        row: list[str | None] = [None] * len(ITEM_TAGS)
+        for child in reversed(item):  # the first of repeated tags comes last, and stays
+            field = FIELD_OF_TAG.get(child.tag)
+            if field is not None:
+                row[field] = child.text or None
+        found.append(row)
+    return found
+
+
+def _item_rows(responses: DataFrame, keep: list[str], read: Callable, columns: list[str], mark_malformed: bool = False) -> DataFrame:
+    """One row per item that ``read`` finds in an HTTP 200 body: ``keep``, ``item_no``, then ``columns``."""
+    source = responses.where(F.col("http_status") == 200).select(*keep, "body")
+    schema = T.StructType([*source.schema.fields[:-1], T.StructField("item_no", T.IntegerType()), *(T.StructField(c, T.StringType()) for c in columns)])
+    nothing = [None] * len(columns)
+
+    def rows(batch: pa.RecordBatch, at: list[int], number: list[int], found: list) -> pa.RecordBatch:
+        kept = [c.take(pa.array(at, pa.int32())) for c in batch.columns[:-1]]
+        read_columns = [pa.array([r[i] for r in found], pa.string()) for i in range(len(columns))]
+        return pa.RecordBatch.from_arrays([*kept, pa.array(number, pa.int32()), *read_columns], names=schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, number, found = [], [], []
+            for i, body in enumerate(batch.columns[-1]):
+                text = body.as_py()
+                items = None if text is None else read(text)
+                if items is None and text is not None and mark_malformed:
+                    at.append(i)
+                    number.append(0)
+                    found.append(nothing)
+                elif items:
+                    at.extend([i] * len(items))
+                    number.extend(range(1, len(items) + 1))
+                    found.extend(items)
+                if len(found) >= BATCH_ITEMS:
+                    yield rows(batch, at, number, found)
+                    at, number, found = [], [], []
+            yield rows(batch, at, number, found)
+
+    return source.mapInArrow(run, schema)
+
+
+def explode_items(responses: DataFrame, keep: list[str] = CONTEXT) -> DataFrame:
+    """One row per item element of HTTP 200, well-formed responses, with its source text ``item_xml``.
 
     ``item_no`` is the 1-based position in document order. ``keep`` lists the
-    response columns to carry (default: ``resp_id, req_code, deal_ymd``).
-    Identical items of one response stay separate rows.
-    """
-    keep = keep or ["resp_id", "req_code", "deal_ymd"]
-    # The outer form keeps Spark from inferring a non-empty filter on the
-    # array and pushing it below the projection, which would parse each
-    # document twice; the null row it emits for an empty array is dropped.
-    return (
-        responses_checked.select(*keep, F.posexplode_outer("item_xml").alias("_pos", "item_xml"))
-        .where(F.col("_pos").isNotNull())
-        .select(*keep, (F.col("_pos") + 1).cast("int").alias("item_no"), "item_xml")
-    )
-
-
-def parse_item(item_xml: Column | str = "item_xml") -> Column:
-    """The parsed item element: one string array per read tag."""
-    src = F.col(item_xml) if isinstance(item_xml, str) else item_xml
-    return F.from_xml(src, ITEM_SCHEMA, XML_OPTIONS)
-
-
-def item_fields(parsed: Column | str = "_item") -> list[Column]:
-    """The eleven raw item columns from a parsed item (see ``parse_item``).
-
-    Each is the text of the first child with that tag, entities decoded and
-    whitespace kept; an absent or empty tag gives null. Nothing is cast or
-    trimmed.
+    response columns to carry. Identical items of one response stay separate rows.
     """
-    src = F.col(parsed) if isinstance(parsed, str) else parsed
-    return [empty_to_null(F.element_at(src.getField(tag), 1)).alias(name) for tag, name in ITEM_TAGS]
+    return _item_rows(responses, keep, item_sources, ["item_xml"])
 
 
-def extract_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Responses to item rows with their raw fields (``item_xml`` dropped).
+def extract_items(responses: DataFrame, keep: list[str] = CONTEXT, mark_malformed: bool = False) -> DataFrame:
+    """Responses to item rows with their eleven raw fields.
 
-    Rows sharing a ``resp_id`` are not merged here; callers pass each response
-    once. Items are parsed in
-    the generator's input (one ``from_xml`` per item inside ``transform``),
-    so the parse happens once per item: later filters on the fields stop at
-    the generator and cannot drag the parse into a second evaluation.
+    Each field is the text of the item's first child with that tag, entities decoded and
+    whitespace kept; an absent or empty tag gives null. Rows sharing a ``resp_id`` are not
+    merged here; callers pass each response once. With ``mark_malformed``, a body that isn't
+    well-formed gives one row with ``item_no`` 0 and no fields.
     """
-    keep = keep or ["resp_id", "req_code", "deal_ymd"]
-    checked = with_document_checks(responses.where(F.col("http_status") == 200))
-    parsed = F.transform("item_xml", lambda x: parse_item(x))
-    return (
-        checked.select(*keep, F.posexplode_outer(parsed).alias("_pos", "_item"))
-        .where(F.col("_pos").isNotNull())
-        .select(*keep, (F.col("_pos") + 1).cast("int").alias("item_no"), *item_fields("_item"))
-    )
+    return _item_rows(responses, keep, item_fields, RAW_ITEM_COLUMNS, mark_malformed)

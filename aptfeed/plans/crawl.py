@@ -89,9 +89,9 @@ def _run(spark: SparkSession, state: str, run: str, plan: Callable, coverage: Da
 
     requests = step("requests", plan)
     answers = step("responses", lambda: fetch(requests))
-    items = step("items", lambda: classified_items(answers, regions))
-    step("rejects", lambda: reject_records(items))
-    step("malformed", lambda: malformed_responses(answers))
+    items = step("items", lambda: classified_items(answers, regions, mark_malformed=True))
+    step("rejects", lambda: reject_records(items.where("item_no > 0")))
+    step("malformed", lambda: malformed_responses(answers, items))
     trades = step("trades", lambda: build_trade_records(items, at or _dt.datetime.now(_dt.timezone.utc)))
     before = stored_coverage(spark, state)
     now = update_coverage(scan_coverage_frame(coverage) if before is None else before, trades)

@@ -20,32 +20,33 @@ from pyspark.sql import functions as F
 
 from aptfeed.operators.regions import label_from_request, lookup_first_match
 from aptfeed.operators.trades import build_trade_records, classify_items, reject_records
-from aptfeed.operators.xml_items import extract_items, with_document_checks
+from aptfeed.operators.xml_items import extract_items
 from aptfeed.schemas import FEED_COLUMNS, RAW_ITEM_COLUMNS, TRADE_COLUMNS
 
 CONTEXT = ["resp_id", "req_code", "deal_ymd", "page_no"]
 ON_ERROR_MODES = ("quarantine", "drop_response")
 
 
-def feed_items(feed: DataFrame, once: bool = True, keep: list[str] = CONTEXT) -> DataFrame:
+def feed_items(feed: DataFrame, once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False) -> DataFrame:
     """Raw item rows (columns ``keep`` of the response, ``item_no``, eleven raw fields) of usable responses.
 
-    With ``once``, stored copies of a response contribute their items once.
+    With ``once``, stored copies of a response contribute their items once. With
+    ``mark_malformed``, a body that isn't well-formed gives a row with ``item_no`` 0.
     """
     if once:
         feed = feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"])
-    return extract_items(feed, keep=keep)
+    return extract_items(feed, keep, mark_malformed)
 
 
 def classified_items(
-    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True, keep: list[str] = CONTEXT
+    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False
 ) -> DataFrame:
     """Items with region labels, ``trade_date`` and ``reject_reason``.
 
     ``label_by='item'`` uses each item's own region code; ``'request'`` uses
     the code that was requested and ignores the item's tag.
     """
-    items = feed_items(feed, once=once, keep=keep)
+    items = feed_items(feed, once, keep, mark_malformed)
     if label_by == "request":
         labelled = label_from_request(items, dim, "req_code")
     else:
@@ -89,10 +90,10 @@ def ingest_trades_by_request(feed: DataFrame, dim: DataFrame) -> DataFrame:
     return build_trade_records(classified, stamp=False)
 
 
-def malformed_responses(feed: DataFrame) -> DataFrame:
-    """HTTP 200 responses whose body is not well-formed XML, once per ``resp_id``."""
-    checked = with_document_checks(feed.where(F.col("http_status") == 200))
-    return checked.where(F.col("body").isNotNull() & ~F.col("well_formed")).select(*FEED_COLUMNS).dropDuplicates(["resp_id"])
+def malformed_responses(feed: DataFrame, marked: DataFrame) -> DataFrame:
+    """The responses that ``marked`` items (see ``feed_items``) say aren't well-formed, once per ``resp_id``."""
+    bad = marked.where("item_no = 0").select("resp_id")
+    return feed.where(F.col("http_status") == 200).join(bad, "resp_id", "left_semi").select(*FEED_COLUMNS).dropDuplicates(["resp_id"])
 
 
 def run_trades(feed: DataFrame, dim: DataFrame) -> DataFrame:
@@ -120,16 +121,16 @@ def run_ingest(
     """Ingest and store: append trades, write rejects and malformed responses to quarantine.
 
     The classified items are written once to a staging table in the
-    quarantine folder; trades and rejects are then read from it, so the XML is
-    parsed once for both outputs and the run's lineage is cut at a stored
-    table. A response without items writes nothing.
+    quarantine folder; trades, rejects and the ids of malformed responses are then
+    read from it, so each document is parsed once and the run's lineage is cut at a
+    stored table. A response without items writes nothing.
     """
     from aptfeed.sources.trade_store import append_trades
 
     spark = feed.sparkSession
     at = at or _dt.datetime.now(_dt.timezone.utc)
     staged_path = f"{quarantine_dir}/staged-{uuid.uuid4().hex}"
-    classified = classified_items(feed, dim)
+    classified = classified_items(feed, dim, mark_malformed=True)
     if on_error == "drop_response":
         w = Window.partitionBy("resp_id")
         classified = classified.withColumn(
@@ -142,9 +143,9 @@ def run_ingest(
     trades = build_trade_records(staged.where("_response_ok"), at)
     append_trades(trades, trade_target)
     rejects_path = f"{quarantine_dir}/rejects"
-    reject_records(staged).write.mode("append").parquet(rejects_path)
+    reject_records(staged.where("item_no > 0")).write.mode("append").parquet(rejects_path)
     malformed_path = f"{quarantine_dir}/malformed_responses"
-    malformed_responses(feed).write.mode("append").parquet(malformed_path)
+    malformed_responses(feed, staged).write.mode("append").parquet(malformed_path)
     target = trade_target if isinstance(trade_target, str) else trade_target.table
     return IngestOutputs(trades=target, rejects=rejects_path, malformed=malformed_path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aptfeed.functions.dates import format_stamp, ym_to_date
-from aptfeed.operators.requests import next_page_requests, plan_requests
+from aptfeed.operators.requests import next_page_requests, plan_requests, request_rows
 from aptfeed.operators.regions import first_region
 from aptfeed.operators.xml_items import explode_items, with_document_checks
 from aptfeed.schemas import DEFAULT_PAGE_SIZE, FEED_COLUMNS, FIRST_MONTH, REQUEST_COLUMNS
@@ -33,8 +33,7 @@ def response_facts(feed: DataFrame) -> DataFrame:
 
 def explode_xml_items(feed: DataFrame) -> DataFrame:
     """Item elements of HTTP 200, well-formed responses: context, position, exact source text."""
-    checked = with_document_checks(feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"]))
-    return explode_items(checked, ["resp_id", "req_code", "deal_ymd"])
+    return explode_items(feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"]))
 
 
 def drop_empty_responses(feed: DataFrame) -> DataFrame:
@@ -200,18 +199,16 @@ def plan_next_pages(feed: DataFrame, endpoint: str, page_size: int = DEFAULT_PAG
 def seed_gated_requests(feed: DataFrame, dim: DataFrame, endpoint: str, end_month: str) -> DataFrame:
     """Probe the first region at the first month; plan the whole grid only if the probe holds items.
 
-    The gate is a single yes/no read from one small aggregate; the grid itself
-    is never brought to the driver.
+    Whether it does is a table of one row or none, which the grid is joined to by a constant key.
     """
     probe = first_region(dim).select(F.col("code").alias("req_code"), F.lit(FIRST_MONTH).alias("deal_ymd"))
-    probe_hits = (
+    hits = (
         response_facts(feed.where((F.col("deal_ymd") == FIRST_MONTH) & (F.col("page_no") == 1)))
         .where(F.col("ok_status") & (F.col("n_items") > 0))
         .join(probe, ["req_code", "deal_ymd"], "left_semi")
     )
-    gate_open = probe_hits.limit(1).count() > 0
-    if gate_open:
-        return plan_requests(dim, endpoint, end_month)
-    from aptfeed.operators.requests import request_rows
-
-    return request_rows(probe, endpoint)
+    gate = hits.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(F.lit(FIRST_MONTH).alias("gate"))
+    grid = plan_requests(dim, endpoint, end_month)
+    grid = grid.join(F.broadcast(gate), F.lit(FIRST_MONTH) == F.col("gate"), "left_semi")
+    alone = request_rows(probe, endpoint)
+    return grid.union(alone.join(F.broadcast(gate), alone["deal_ymd"] == F.col("gate"), "left_anti"))

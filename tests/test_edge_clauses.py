@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from aptfeed.functions.dates import format_stamp, trade_date_int
-from aptfeed.operators.xml_items import with_document_checks
+from aptfeed.operators.xml_items import explode_items, with_document_checks
 from aptfeed.plans.ingest import ingest_trades
 from aptfeed.plans.trades import upsert_trades
 from aptfeed.sources.csv_files import scan_region_dim, write_region_dim
@@ -16,10 +16,32 @@ def dim(spark):
     return regions(spark, [(11110, "A", "B")])
 
 
+def sources(spark, xml: str) -> list[str]:
+    rows = explode_items(feed(spark, [(1, 11110, "202001", 200, xml)])).orderBy("item_no").collect()
+    assert [r.item_no for r in rows] == list(range(1, len(rows) + 1))
+    return [r.item_xml for r in rows]
+
+
 def test_items_in_comments_and_cdata(spark):
     xml = "<r><!-- <item>no</item> --><items><item><a><![CDATA[</item>]]></a></item><item/></items></r>"
-    got = with_document_checks(feed(spark, [(1, 11110, "202001", 200, xml)])).first().item_xml
-    assert got == ["<item><a><![CDATA[</item>]]></a></item>", "<item/>"]
+    assert sources(spark, xml) == ["<item><a><![CDATA[</item>]]></a></item>", "<item/>"]
+
+
+def test_nested_items_are_items_too(spark):
+    inner = '<item x="a>b" />'
+    outer = f"<item>/>{inner}<아파트>é</아파트></item >"
+    assert sources(spark, f"<r><items>{outer}<item\n></item></items></r>") == [outer, inner, "<item\n></item>"]
+    trades = ingest_trades(feed(spark, [(1, 11110, "202001", 200, f"<r>{item()[:-7]}{item(lot='8')}</item></r>")]), dim(spark), at="2024-01-01 00:00:00")[0]
+    assert sorted(r.address_4 for r in trades.collect()) == ["7", "8"]
+
+
+def test_nothing_follows_the_root(spark):
+    good = body(item())
+    bodies = [good, good + "<!-- end -->\n", good + good.partition("?>")[2], good + "text", "<r><!-- <items/> --></r>", "<r><items/></r>", "", None]
+    checked = with_document_checks(feed(spark, [(i, 11110, "202001", 200, b) for i, b in enumerate(bodies)])).orderBy("resp_id").collect()
+    assert [r.well_formed for r in checked] == [True, True, False, False, True, True, False, False]
+    assert [r.has_items_element for r in checked] == [True, True, False, False, False, True, False, False]
+    assert [r.n_items for r in checked] == [1, 1, 0, 0, 0, 0, 0, 0]
 
 
 def test_total_count_with_line_breaks(spark):
