@@ -5,10 +5,10 @@ of registers give buckets. In a small bucket every pair is a candidate; in a lar
 one, all members are paired with two of them: the one with most company in all its
 buckets, which is the text that the others derive from, and one drawn. Pages of one
 template meet only in large buckets, so the members of these are searched again by
-their full sets: all pairs that share a rare shingle are candidates, and pairs that
-share frequent ones only are counted out if they would join groups. Candidates pass
-a register estimate and are then confirmed on their full sets: first the best
-partner of each document, then only pairs that would join groups.
+their full sets: all pairs that share a rare shingle are candidates, and of the others
+those that would join groups and have enough in common from their rarest shared shingle
+on. Candidates pass a register estimate and are then confirmed on their full sets: first
+the best partner of each document, then only pairs that would join groups.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aptfeed.llm.components import connected_components
@@ -116,26 +116,28 @@ def _rare_pairs(common: DataFrame, percent: int) -> DataFrame:
     return one.join(two, ["size", "members"]).where(near).select("a", "b").distinct()
 
 
-def _links_across(common: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between groups by shingles of more than ``SMALL_BUCKET`` sets alone.
+def _pairs_across(common: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that may be near, though no shingle of theirs is in few sets.
 
-    Only sets that consist mostly of such shingles can have them. In each class, the sets
-    outside its largest group are compared with all, so a large group isn't compared with itself.
+    Each set's shingles are taken in one order, rarest first. What comes before the first shingle
+    that two sets share is in one of them only. So a pair is near only if enough comes from there on,
+    and only the first shingles of each set need comparing. In each class, the sets outside its
+    largest group are compared with all, so a large group isn't compared with itself.
     """
     of = ["size", "members"]
     frequent = common.where(F.col("size") > SMALL_BUCKET)
-    filled = frequent.groupBy("id").agg(F.sum("weight").alias("filled"), F.max("n").alias("of")).where(f"100 * filled >= {percent} * of")
-    rows = frequent.join(filled.drop("of"), "id").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    onward = F.sum("weight").over(Window.partitionBy("id").orderBy(*(F.col(c).desc() for c in of)))
+    first = frequent.withColumn("onward", onward).where(f"100 * onward >= {percent} * n")
+    rows = first.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id", "weight")
     rows = stored(rows, "frequent")
     per_group = rows.groupBy(*of, "group").agg(F.count("*").alias("sets"), F.min("n").alias("least"))
     several = per_group.groupBy(*of).agg(F.max(F.struct("sets", "group"))["group"].alias("main"), F.min("least").alias("least"), F.count("*").alias("groups"))
-    apart = rows.join(several.where("groups > 1"), of).where(f"{100 + percent} * filled >= {percent} * (n + least)")
-    one = apart.where("group <> main").select(*of, "weight", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "filled", "group")])
-    two = apart.select(*of, "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "filled", "group")])
+    apart = rows.join(several.where("groups > 1"), of).where(f"{100 + percent} * onward >= {percent} * (n + least)")
+    one = apart.where("group <> main").select(*of, *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "onward", "group")])
+    two = apart.select(*of, "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "onward", "group")])
     once = "group_a <> group_b and (group_b = main or id_a < id_b)"
-    both = one.join(two, of).where(f"{once} and {100 + percent} * least(filled_a, filled_b) >= {percent} * (n_a + n_b)")
-    pairs = both.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("n"))
-    found = stored(pairs.agg(F.sum("weight").alias("both")).where(f"{100 + percent} * both >= {percent} * n").select("a", "b"), "links")
+    both = one.join(two, of).where(f"{once} and {100 + percent} * least(onward_a, onward_b) >= {percent} * (n_a + n_b)")
+    found = stored(both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), "candidates")
     release(rows)
     return found
 
@@ -209,11 +211,13 @@ def near_duplicate_groups(
     )
     joined = stored(links.union(_confirmed(apart, full, similarity)), "links")
     groups = connected_components(joined)
-    release(shingles, near, more, links)
-    across = _links_across(common, groups, percent)
+    release(near, more, links)
+    left = _pairs_across(common, groups, percent)
+    across = stored(_confirmed(left, full, similarity), "links")
+    release(common, shingles, left)
     if not across.isEmpty():
         groups = connected_components(joined.union(across))
-    release(common, joined, across)
+    release(joined, across)
 
     of_first = first.join(groups.toDF("first", "group"), "first", "left").select(*same, F.coalesce("group", "first").alias("group"))
     return found.select("id", *same).join(of_first, same, "left").select(
