@@ -1,7 +1,7 @@
 """Mix sources to target weights, word for word.
 
 The documents of a source, laid end to end, are packed into blocks of a fixed
-number of words. The mix is a row of slots in output shards, each taking one
+number of words; those of a small source are shorter, so that it meets its target too. The mix is a row of slots in output shards, each taking one
 block. For each slot a source is drawn by weight, which gives every shard
 multinomial counts; draws beyond a source's quota go to the sources that fell
 short, so the totals are exact. A source's slots are numbered through, and a
@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aptfeed.llm.storage import stored
+from aptfeed.llm.storage import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 16  # that a source is cut in, if it has as many words
 SHARD_SLOTS = 4096
 PARTS = 1024  # of a source, for running totals
-CELLS = 4096  # of the line on which sources are drawn
+CELLS = 4096  # of the line on which sources are drawn; more if there are more sources
 # Primes of about 2^40, spread out.
 STEPS = (1229291370833, 1359071113879, 1488850856921, 1618630599979, 1748410343021, 1878190086077, 2007969829133, 2137749572171)
 _WIDE = "decimal(38,0)"
@@ -97,13 +98,14 @@ def _draw_slots(sources: DataFrame, seed: int) -> DataFrame:
     equality join.
     """
     spark = sources.sparkSession
-    total = sources.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
+    total, count = sources.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count("*")).first()
+    n_cells = max(CELLS, count)
     upto = F.sum("quota").over(Window.orderBy("n"))
     line = sources.where("quota > 0").select(
         "n", "quota", ((upto - F.col("quota")) / total).alias("low"), (upto / total).alias("high")
     )
     cells = line.withColumn(
-        "cell", F.explode(F.expr(f"sequence(floor(low * {CELLS}), least(floor(high * {CELLS}), {CELLS - 1}))"))
+        "cell", F.explode(F.expr(f"sequence(floor(low * {n_cells}), least(floor(high * {n_cells}), {n_cells - 1}))"))
     )
     slots = spark.range(total).select(
         F.col("id").alias("slot"),
@@ -111,7 +113,7 @@ def _draw_slots(sources: DataFrame, seed: int) -> DataFrame:
         (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(2.0**53)).alias("u"),
     )
     drawn = (
-        slots.withColumn("cell", F.floor(F.col("u") * CELLS))
+        slots.withColumn("cell", F.floor(F.col("u") * n_cells))
         .join(cells, "cell")
         .where("u >= low and u < high")
         .select("slot", "shard", "n", "quota")
@@ -156,7 +158,7 @@ def mix(
     * slots: ``slot``, ``shard``, ``n`` (source number), ``round`` (how often the source has been gone through) and ``block``;
     * pieces: the part of each document in each block: ``key``, ``digest``, ``copy``, ``n``, ``size``, ``block``,
       ``first`` (word of the document) and ``length``; one row with a null block for a document without words;
-    * sources: ``source``, ``n``, ``source_size``, ``target``.
+    * sources: ``source``, ``n``, ``source_size``, ``target`` and ``width``, the words of its blocks.
 
     A null text has no words; a null source is a source. Rows that share a key
     are told apart by ``digest``, and equal rows by ``copy``. Reruns on equal
@@ -167,9 +169,10 @@ def mix(
     )
     rows = stored(rows, "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = stored(source_targets(sizes, weights, share, most), "sources")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    quotas = sources.select("n", blocks.alias("blocks"), F.round(F.col("target") / block_words).cast("long").alias("quota"))
+    width = F.greatest(F.lit(1), F.least(F.lit(block_words), F.ceil(F.col("source_size") / LEAST_BLOCKS))).cast("long")
+    sources = stored(source_targets(sizes, weights, share, most).withColumn("width", width), "sources")
+    blocks = F.ceil(F.col("source_size") / F.col("width"))
+    quotas = sources.select("n", blocks.alias("blocks"), F.round(F.col("target") / F.col("width")).cast("long").alias("quota"))
 
     slots = _draw_slots(quotas.select("n", "quota"), seed).join(quotas.select("n", "blocks"), "n")
     turn = F.floor(F.col("k") / F.col("blocks"))
@@ -177,12 +180,12 @@ def mix(
         "slot", "shard", "n", turn.alias("round"), _permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.hash(F.lit(seed), "n", turn)).alias("block")
     )
 
-    placed = rows.join(sources.select("source", "n"), rows["source"].eqNullSafe(sources["source"])).drop("source")
+    placed = rows.join(sources.select("source", "n", "width"), rows["source"].eqNullSafe(sources["source"])).drop("source")
     copy = F.row_number().over(Window.partitionBy("key", "digest").orderBy("size"))
     placed = _running(placed.withColumn("copy", copy), "n", F.pmod(F.xxhash64("key"), F.lit(PARTS)), ["key", "digest", "copy"], "size")
-    reach = F.sequence(F.floor(F.col("before") / block_words), F.floor((F.col("before") + F.col("size") - 1) / block_words))
-    start = F.greatest(F.col("block") * block_words - F.col("before"), F.lit(0))
-    end = F.least((F.col("block") + 1) * block_words - F.col("before"), F.col("size"))
+    reach = F.sequence(F.floor(F.col("before") / F.col("width")), F.floor((F.col("before") + F.col("size") - 1) / F.col("width")))
+    start = F.greatest(F.col("block") * F.col("width") - F.col("before"), F.lit(0))
+    end = F.least((F.col("block") + 1) * F.col("width") - F.col("before"), F.col("size"))
     pieces = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, reach))).select(
         "key", "digest", "copy", "n", "size", "block", start.alias("first"), (end - start).alias("length")
     )
@@ -203,7 +206,7 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     A document comes once for each round in which any of its blocks is taken, so
     up to ``most`` times. If all of its words are taken in a round, the text is as
     given; else it holds the taken words in order, with one space between them.
-    Documents without words aren't taken. Arguments are those of ``mix``.
+    Documents without words aren't taken. Other columns may have any name. Arguments are those of ``mix``.
     """
     slots, pieces, _ = mix(docs, key=key, text=text, source=source, **how)
     parts = (
@@ -212,14 +215,15 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
         .agg(F.sum("length").alias("_taken"), F.array_sort(F.collect_list(F.struct("first", "length"))).alias("_parts"))
         .withColumn("_whole", F.col("_taken") == F.col("size"))
         .withColumn("_parts", F.when(~F.col("_whole"), F.col("_parts")))
-        .select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), F.col("copy").alias("_copy"), "_whole", "_parts")
     )
-    rows = docs.withColumn("_of", F.xxhash64(source, text))
-    rows = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(key, "_of").orderBy(F.lit(0))))
-    same = rows[key].eqNullSafe(parts["_key"]) & (rows["_of"] == parts["_digest"]) & (rows["_nth"] == parts["_copy"])
+    of, nth, whole, taken = (free_name(docs, c) for c in ("_of", "_nth", "_whole", "_parts"))
+    parts = parts.select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), F.col("copy").alias("_copy"), F.col("_whole").alias(whole), F.col("_parts").alias(taken))
+    rows = docs.withColumn(of, F.xxhash64(source, text))
+    rows = rows.withColumn(nth, F.row_number().over(Window.partitionBy(key, of).orderBy(F.lit(0))))
+    same = rows[key].eqNullSafe(parts["_key"]) & (rows[of] == parts["_digest"]) & (rows[nth] == parts["_copy"])
     # The words are an element of an array, so that they are found once and not for every part.
-    words = F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    words = F.array(F.regexp_extract_all(rows[text], F.lit(WORD), F.lit(0)))
     part = lambda w: lambda p: F.slice(w, (p["first"] + 1).cast("int"), p["length"].cast("int"))
-    cut = F.element_at(F.transform(words, lambda w: F.array_join(F.flatten(F.transform("_parts", part(w))), " ")), 1)
-    mixed = rows.join(parts, same).withColumn(text, F.when(F.col("_whole"), F.col(text)).otherwise(cut))
-    return mixed.select(*docs.columns)
+    cut = F.element_at(F.transform(words, lambda w: F.array_join(F.flatten(F.transform(taken, part(w))), " ")), 1)
+    mixed = F.when(F.col(whole), rows[text]).otherwise(cut).alias(text)
+    return rows.join(parts, same).select(*(mixed if c == text else rows[c] for c in docs.columns))

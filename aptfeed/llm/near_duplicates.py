@@ -228,4 +228,4 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **how) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest key; rows with a null key stay."""
     dropped = near_duplicate_groups(docs, key, **how).where("id <> component_id").select(F.col("id").alias("_dropped"))
-    return docs.join(dropped.hint("merge"), docs[key] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped.hint("merge"), docs[key] == dropped["_dropped"], "left_anti")

@@ -160,5 +160,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
         for texts in batches:
             parts = [texts.iloc[i : i + 200].tolist() for i in range(0, len(texts), 200)]
             yield pd.Series(np.concatenate([sent.value.score(p) for p in parts]) if parts else [])
+        sent.value.known.clear()  # the worker lives on, with the model
 
     return docs.withColumn(to, score(text))

@@ -62,6 +62,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.words_taken(*mixing.mix(empty(spark))).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {f"site{i}": 1 + i % 40 for i in range(2000)} | {"large": 50_000}
+    rows = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "doc_id AS _of", "'x' AS _parts")
+    taken = mixing.words_taken(*mixing.mix(docs)).collect()
+    assert all(abs(r.taken - r.target) <= 1 + 0.1 * r.target and r.taken <= 2 * r["size"] for r in taken)
+    mixed = mixing.mixed_documents(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in taken)
+    assert all(r._of == r.doc_id and r._parts == "x" for r in mixed)
+
+
 def test_benchmark_passages(spark, monkeypatch):
     items = [(1, sentence(2, 40)), (2, "Two, words"), (3, None), (None, sentence(1, 12)), (4, "absent words here")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -177,6 +188,23 @@ def test_page_text_without_template_blocks(spark):
     }
 
 
+def test_page_text_of_near_copies(spark):
+    page = "<body><div class=ad>Buy {0}</div><article><p>First part</p><p>Second part</p><p>{1}</p><p>Notice</p></article>"
+    # Host a has near copies only; on host b other pages show what the template writes.
+    rows = [(i, f"http://a/{i}", page.format(i, "Third part" if i else "Changed part")) for i in range(3)]
+    rows += [(i, f"http://b/{i}", page.format(i, "Third part")) for i in range(10, 22)]
+    other = "<body><article><p>Own {0}</p><p>More {0}</p><p>Last {0}</p><p>Notice</p></article>"
+    rows += [(i, f"http://b/{i}", other.format(i)) for i in range(22, 30)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "page_id AS _host")
+    got = by_key(main_text.with_main_text(table), "page_id", "main_text", "_host")
+    copy = "First part\nSecond part\n{}"
+    assert got == {
+        **{i: (copy.format("Third part" if i else "Changed part") + "\nNotice", i) for i in range(3)},
+        **{i: (copy.format("Third part"), i) for i in range(10, 22)},
+        **{i: (f"Own {i}\nMore {i}\nLast {i}", i) for i in range(22, 30)},
+    }
+
+
 def test_page_text_in_wrappers_named_like_asides():
     article = "<article class='post no-comments'><p>Own</p><article class=comment><p>me</p></article></article>"
     for page in (f"<body class=has-sidebar>{article}", f"<body><form><nav>Menu</nav>{article}</form>", f"<div class=with-sidebar><main>{article}</main></div>"):
