@@ -15,6 +15,7 @@ from aptfeed.llm import queries
 from aptfeed.llm.decontaminate import without_contaminated
 from aptfeed.llm.mixing import mixed_documents
 from aptfeed.llm.near_duplicates import without_near_duplicates
+from aptfeed.llm.storage import free_name
 from aptfeed.llm.toxicity import with_toxicity
 from aptfeed.session import new_run_dir
 from aptfeed.sources.tables import read_table
@@ -23,7 +24,8 @@ from aptfeed.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = queries.toxicity_model(docs, read_table(spark, folder, "labels"))
-    return with_toxicity(docs, model, to="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    toxicity = free_name(docs, "_toxicity")
+    return with_toxicity(docs, model, to=toxicity).where(F.col(toxicity) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
