@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aptfeed.analysis.medians import exact_medians
-from aptfeed.analysis.typed_trades import TYPED_TRADES_SQL
+from aptfeed.analysis.typed_trades import TYPED_TRADES_SQL, repeated
 from aptfeed.operators.joins import join_with_nulls
 
 REGION = ["address_1", "address_2"]
@@ -65,3 +65,29 @@ sold AS (SELECT {", ".join(COMPLEX)}, trade_date, area, floor, price, price / ar
 ranked AS (SELECT *, max(unit_price) OVER (PARTITION BY {", ".join(COMPLEX)} ORDER BY trade_date
   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS previous_record FROM sold)
 SELECT * FROM ranked WHERE unit_price > previous_record"""
+
+
+def recent_price_gaps(typed: DataFrame) -> DataFrame:
+    """Each trade's price per m² against the median of its complex in the 365 days before.
+
+    Trades of one day aren't compared with each other, and trades without any before them give
+    nothing. A complex is gone through year by year, each with the year before it, so even one with
+    very many trades is split; equal trades are one row until the end.
+    """
+    values = [*COMPLEX, "trade_date", "area", "floor", "price"]
+    sold = typed.where("apt_name IS NOT NULL AND area > 0").groupBy(*values).agg(F.count(F.lit(1)).alias("_n")).withColumn("unit_price", F.expr(UNIT_PRICE))
+    year = F.year("trade_date")
+    rows = sold.withColumn("_year", F.explode(F.array(year, year + 1))).withColumn("_day", F.unix_date("trade_date"))
+    over = f"OVER (PARTITION BY {', '.join(COMPLEX)}, _year ORDER BY _day RANGE BETWEEN 365 PRECEDING AND 1 PRECEDING)"
+    compared = rows.withColumn("n_recent", F.expr(f"sum(_n) {over}")).withColumn("typical_price", F.expr(f"percentile(unit_price, 0.5D, _n) {over}"))
+    compared = compared.where((F.col("_year") == year) & (F.col("n_recent") > 0))
+    ratio = F.when(F.col("typical_price") != 0, F.col("unit_price") / F.col("typical_price")).alias("price_ratio")
+    return repeated(compared.select(*values, "unit_price", "n_recent", "typical_price", ratio, "_n"), "_n")
+
+
+RECENT_PRICE_GAPS_SQL = f"""
+WITH typed AS ({TYPED_TRADES_SQL}),
+sold AS (SELECT {", ".join(COMPLEX)}, trade_date, area, floor, price, price / area AS unit_price FROM typed WHERE apt_name IS NOT NULL AND area > 0),
+compared AS (SELECT *, count(*) OVER recent AS n_recent, median(unit_price) OVER recent AS typical_price FROM sold
+  WINDOW recent AS (PARTITION BY {", ".join(COMPLEX)} ORDER BY trade_date RANGE BETWEEN INTERVAL 365 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, unit_price / nullif(typical_price, 0) AS price_ratio FROM compared WHERE n_recent > 0"""

@@ -6,15 +6,19 @@ that a job writes go to a new folder under the session's shared work folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aptfeed.analysis import feed_history, legal_names, price_index, prices
+from aptfeed.analysis import estimates, feed_history, legal_names, price_index, prices, revisions
 from aptfeed.analysis.typed_trades import store_typed_trades
 from aptfeed.analysis.typed_trades import typed_trades as typed
 from aptfeed.plans.catalog import END_MONTH
 from aptfeed.session import new_run_dir
 from aptfeed.sources import tables as tb
 
+ESTIMATES_SINCE = dt.date(2024, 1, 1)
+
 
 def typed_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Store the typed trade table and the rows that don't fit it; returns the typed table."""
@@ -61,3 +65,23 @@ def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the coverage table as responses came in."""
     return feed_history.coverage_history(tb.feed_responses(spark, folder), tb.region_codes(spark, folder), tb.coverage_status(spark, folder))
+
+
+def recent_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade against what its apartment complex sold for in the year before."""
+    return prices.recent_price_gaps(typed(tb.apt_trades(spark, folder)))
+
+
+def estimate_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected price of every sale since 2024, by the sales before."""
+    return estimates.estimate_prices(typed(tb.apt_trades(spark, folder)), ESTIMATES_SINCE)
+
+
+def feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each later fetch of a page changed in it."""
+    return revisions.feed_revisions(tb.feed_responses(spark, folder))
+
+
+def cancelled_record_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled deals that had been reported at a record price."""
+    return revisions.cancelled_record_trades(tb.feed_responses(spark, folder), tb.region_codes(spark, folder))

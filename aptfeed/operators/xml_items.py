@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aptfeed.functions.text import strip_text
-from aptfeed.schemas import ITEM_TAGS, RAW_ITEM_COLUMNS
+from aptfeed.schemas import CANCELLED_TAG, ITEM_TAGS, RAW_ITEM_COLUMNS
 
 CONTEXT = ["resp_id", "req_code", "deal_ymd"]
-FIELD_OF_TAG = {tag: i for i, (tag, _) in enumerate(ITEM_TAGS)}
+FIELD_OF_TAG = {tag: i for i, (tag, _) in enumerate([*ITEM_TAGS, CANCELLED_TAG])}
 FACTS = "well_formed boolean, has_items_element boolean, total_count string, n_items int"
 BATCH_ITEMS = 20_000  # items that a task gathers before it hands them on
 # An item's opening tag; the group is filled if the element ends there.
@@ -103,13 +103,13 @@ def item_sources(body: str) -> list[tuple[str]] | None:
 
 
 def item_fields(body: str) -> list[list[str | None]] | None:
-    """The eleven raw fields of each item element; None if the document isn't well-formed."""
+    """The eleven raw fields of each item element, and whether it says cancelled; None if the document isn't well-formed."""
     root = _root(body)
     if root is None:
         return None
     found = []
     for item in root.iter("item"):
-        row: list[str | None] = [None] * len(ITEM_TAGS)
+        row: list[str | None] = [None] * len(FIELD_OF_TAG)
         for child in reversed(item):  # the first of repeated tags comes last, and stays
             field = FIELD_OF_TAG.get(child.tag)
             if field is not None:
@@ -160,12 +160,12 @@ def explode_items(responses: DataFrame, keep: list[str] = CONTEXT) -> DataFrame:
     return _item_rows(responses, keep, item_sources, ["item_xml"])
 
 
-def extract_items(responses: DataFrame, keep: list[str] = CONTEXT, mark_malformed: bool = False) -> DataFrame:
-    """Responses to item rows with their eleven raw fields.
+def extract_items(responses: DataFrame, keep: list[str] = CONTEXT, mark_malformed: bool = False, cancelled: bool = False) -> DataFrame:
+    """Responses to item rows with their eleven raw fields, and with ``cancelled`` the field of that name.
 
     Each field is the text of the item's first child with that tag, entities decoded and
     whitespace kept; an absent or empty tag gives null. Rows sharing a ``resp_id`` are not
     merged here; callers pass each response once. With ``mark_malformed``, a body that isn't
     well-formed gives one row with ``item_no`` 0 and no fields.
     """
-    return _item_rows(responses, keep, item_fields, RAW_ITEM_COLUMNS, mark_malformed)
+    return _item_rows(responses, keep, item_fields, [*RAW_ITEM_COLUMNS, CANCELLED_TAG[1]][: len(ITEM_TAGS) + cancelled], mark_malformed)

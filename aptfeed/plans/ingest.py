@@ -27,26 +27,28 @@ CONTEXT = ["resp_id", "req_code", "deal_ymd", "page_no"]
 ON_ERROR_MODES = ("quarantine", "drop_response")
 
 
-def feed_items(feed: DataFrame, once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False) -> DataFrame:
+def feed_items(feed: DataFrame, once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False, cancelled: bool = False) -> DataFrame:
     """Raw item rows (columns ``keep`` of the response, ``item_no``, eleven raw fields) of usable responses.
 
     With ``once``, stored copies of a response contribute their items once. With
-    ``mark_malformed``, a body that isn't well-formed gives a row with ``item_no`` 0.
+    ``mark_malformed``, a body that isn't well-formed gives a row with ``item_no`` 0; with
+    ``cancelled``, the item's field of that name is added.
     """
     if once:
         feed = feed.where(F.col("http_status") == 200).dropDuplicates(["resp_id"])
-    return extract_items(feed, keep, mark_malformed)
+    return extract_items(feed, keep, mark_malformed, cancelled)
 
 
 def classified_items(
-    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False
+    feed: DataFrame, dim: DataFrame, label_by: str = "item", once: bool = True, keep: list[str] = CONTEXT, mark_malformed: bool = False,
+    cancelled: bool = False,
 ) -> DataFrame:
     """Items with region labels, ``trade_date`` and ``reject_reason``.
 
     ``label_by='item'`` uses each item's own region code; ``'request'`` uses
     the code that was requested and ignores the item's tag.
     """
-    items = feed_items(feed, once, keep, mark_malformed)
+    items = feed_items(feed, once, keep, mark_malformed, cancelled)
     if label_by == "request":
         labelled = label_from_request(items, dim, "req_code")
     else:

@@ -27,6 +27,8 @@ ITEM_TAGS: list[tuple[str, str]] = [
     ("거래금액", "amount"),
 ]
 RAW_ITEM_COLUMNS: list[str] = [name for _, name in ITEM_TAGS]
+# Child tag that says O if a deal was cancelled.
+CANCELLED_TAG = ("해제여부", "cancelled")
 
 # Status text of a live legal code in the code master ("exists"); the other
 # status the master uses is "abolished".

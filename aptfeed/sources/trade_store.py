@@ -51,17 +51,23 @@ def year_bounds(first_year: int = 2006, last_year: int = 2030) -> list[str]:
     return [str(y) for y in range(first_year, last_year + 1)]
 
 
+def month_bounds(first_year: int = 2006, last_year: int = 2030) -> list[str]:
+    """Split points at each month start, for tables with very many trades a year."""
+    return [f"{y}{m:02d}" for y in range(first_year, last_year + 1) for m in range(1, 13)]
+
+
 def read_trade_table(
-    spark: SparkSession, source: str | JdbcTable, predicates: list[str] | None = None
+    spark: SparkSession, source: str | JdbcTable, predicates: list[str] | None = None, bounds: list[str] | None = None
 ) -> DataFrame:
     """The whole trade table, twelve text columns in stored order, every stored row.
 
     A Parquet folder is split by Spark into file ranges. A JDBC table is read
-    with one partition per predicate (default: one per trade year).
+    with one partition between any two of ``bounds``, trade dates or beginnings of them
+    (default: one per trade year; ``month_bounds()`` gives months), or one per predicate.
     """
     if isinstance(source, JdbcTable):
         column = f"{source.quote}trade_date{source.quote}"
-        preds = predicates or range_predicates(column, year_bounds())
+        preds = predicates or range_predicates(column, bounds or year_bounds())
         df = spark.read.jdbc(source.url, source.table, predicates=preds, properties=dict(source.properties))
         lower = {c.lower(): c for c in df.columns}
         return df.select(*[F.col(lower[c.lower()]).cast("string").alias(c) for c in TRADE_COLUMNS])

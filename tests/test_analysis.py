@@ -6,16 +6,17 @@ import math
 import numpy as np
 import pytest
 
-from aptfeed.analysis import feed_history, legal_names, prices, queries
+from aptfeed.analysis import estimates, feed_history, legal_names, prices, queries, revisions
 from aptfeed.analysis.medians import exact_medians
 from aptfeed.analysis.price_index import quality_adjusted_index
 from aptfeed.analysis.typed_trades import TYPED_TRADES_SQL, typed_trades, unusable_trades
 from aptfeed.schemas import TRADE_COLUMNS
 from aptfeed.sources import tables as tb
 from tests.compare import duckdb_rows
+from tests.feed_rows import body, feed, item, regions
 
 SQL = {"typed_trades": TYPED_TRADES_SQL} | {
-    name[:-4].lower(): sql for module in (feed_history, legal_names, prices) for name, sql in vars(module).items() if name.endswith("_SQL") and name != "TYPED_TRADES_SQL"
+    name[:-4].lower(): sql for module in (feed_history, legal_names, prices, revisions) for name, sql in vars(module).items() if name.endswith("_SQL") and not name.startswith("TYPED_TRADES")
 }
 TYPED = "address_1 string, address_2 string, trade_date date, area double, built_year int, floor int, price bigint"
 
@@ -127,3 +128,38 @@ def test_coverage_versions_adjoin_and_widen(spark, small_folder):
             assert r.valid_from == before.valid_to and (before.min_date is None or (r.min_date <= before.min_date and r.max_date >= before.max_date))
         last[r[:3]] = r
     assert all(r.valid_to is None for r in last.values())
+
+
+def test_cancelled_records_and_their_followers(spark):
+    def deal(day: int, amount: int, cancelled: str = "") -> str:
+        return item(d=str(day), amount=str(amount), area="1").replace("</item>", f"{cancelled}</item>")
+
+    gone = "<해제여부> O </해제여부>"
+    items = [deal(1, 10, gone), deal(2, 10), deal(3, 30, gone), deal(3, 25, gone), deal(3, 20), deal(4, 30), deal(5, 11), deal(6, 29, gone), deal(7, 12), deal(7, 12)]
+    found = revisions.cancelled_record_trades(feed(spark, [(1, 11110, "202001", 200, body(*items))]), regions(spark, [(11110, "S", "D")]))
+    # The first has no record before it, the last stays under that of the fourth day.
+    assert sorted((r.item_no, r.unit_price, r.previous_record, r.n_followers) for r in found.collect()) == [(3, 30.0, 10.0, 4), (4, 25.0, 10.0, 4)]
+
+
+def test_revisions_lead_from_the_first_fetch_to_the_latest(spark):
+    pages = [body(item(), item(), item(d="6")), body(item(), item(d="7")), body()]
+    table = feed(spark, [(i, 11110, "202001", 200, p) for i, p in enumerate([*pages, "<response>"])] + [(9, 11110, "202002", 200, pages[0])])
+    found = sorted((r.resp_id, r.d, r.n_before, r.n_after) for r in revisions.feed_revisions(table.union(table)).collect())
+    assert found == [(1, "5", 2, 1), (1, "6", 1, 0), (1, "7", 0, 1), (2, "5", 1, 0), (2, "7", 1, 0)]
+
+
+def test_estimates_are_as_good_as_plain_medians_and_blind_to_later_prices(spark):
+    rng, rows = np.random.default_rng(2), []
+    for i in range(6000):
+        region, area = int(rng.integers(8)), float(rng.choice([40.0, 60.0, 85.0, 130.0]))
+        price = int(1000 * (1 + region) * area**0.6 * np.exp(rng.normal(0, 0.2)))
+        rows.append((f"r{region}" if region else None, "d", dt.date(2022, 1, 1) + dt.timedelta(days=int(rng.integers(1000))), area, None, None, price))
+    rows.append(("new", "d", dt.date(2024, 2, 1), 60.0, None, None, 5))
+    typed = spark.createDataFrame(rows, TYPED).selectExpr("*", "'A' AS apt_name", "'N' AS address_3")
+    since = dt.date(2024, 1, 1)
+    got = estimates.estimate_prices(typed, since)
+    error = got.where("address_1 IS NULL OR address_1 <> 'new'").selectExpr("percentile(abs(ln(estimate / price)), 0.5)").first()[0]
+    assert error < 0.15 and got.where("estimate IS NULL OR estimate <= 0").count() == 0
+    changed = typed.selectExpr("* EXCEPT (price)", "IF(trade_date < '2024-01-01', price, 1L) AS price")
+    assert sorted(r.estimate for r in got.collect()) == sorted(r.estimate for r in estimates.estimate_prices(changed, since).collect())
+    assert {r.estimate for r in estimates.estimate_prices(typed.where("trade_date >= '2024-01-01'"), since).collect()} == {None}

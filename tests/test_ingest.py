@@ -102,7 +102,7 @@ def test_label_from_request_ignores_item_code(spark):
     assert [r.address_1 for r in rows] == ["T", "T"] and "insert_ymd" not in rows[0].asDict()
 
 
-def test_lookup_is_broadcast_and_python_free(spark):
+def test_lookup_is_broadcast_and_items_are_read_in_batches(spark):
     f = feed(spark, [(1, 11110, "202001", 200, body(item()))])
     trades, _ = ingest_trades(f, dim(spark), at=T)
     trades.collect()  # the size of the lookup side is known once it has run
@@ -116,4 +116,4 @@ def test_each_document_and_item_is_parsed_once(spark):
 
     f = feed(spark, [(1, 11110, "202001", 200, body(item(), item(lot=None)))])
     plan = run_trades(f, dim(spark)).where("trade_date IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_xml(") == 2
+    assert plan.count("MapInArrow") == 1

@@ -10,7 +10,7 @@ from aptfeed.operators.coverage import scan_coverage_frame, update_coverage
 from aptfeed.schemas import TRADE_COLUMNS
 from aptfeed.sources import tables as tb
 from aptfeed.sources.feed import fetch_responses
-from aptfeed.sources.trade_store import JdbcTable, append_trades, range_predicates, read_trade_table
+from aptfeed.sources.trade_store import JdbcTable, append_trades, month_bounds, range_predicates, read_trade_table
 from aptfeed.streaming.jobs import latest_snapshot, read_response_stream, stream_coverage, stream_ingest
 from tests.feed_rows import body, feed, item, regions
 
@@ -47,6 +47,7 @@ def test_jdbc_round_trip_with_disjoint_ranges(spark, small_folder):
 def test_range_predicates_cover_everything():
     preds = range_predicates("d", ["2007", "2008"])
     assert preds == ["d < '2007'", "d >= '2007' AND d < '2008'", "d >= '2008'", "d IS NULL"]
+    assert month_bounds(2007, 2008)[11:13] == ["200712", "200801"]
 
 
 def _split_feed(spark, small_folder, folder, parts=4):
