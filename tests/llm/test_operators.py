@@ -149,6 +149,16 @@ def test_repeated_passages(spark):
     assert repeated_passages.without_repeats(empty(spark)).count() == 0
 
 
+def test_passages_just_under_and_over_the_limit(spark):
+    rows = []
+    for i, length in enumerate((399, 400, 401)):
+        passage = sentence(50 + i, 200)[:length]
+        rows += [(2 * i, f"{sentence(60 + i, 90)}#{passage}#x"), (2 * i + 1, f"y{passage}!{sentence(70 + i, 90)}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_key(repeated_passages.without_repeats(table), "doc_id", "repeats")
+    assert {k: sum(s.end - s.start for s in v.spans) if v else 0 for k, v in got.items()} == {0: 0, 1: 0, 2: 400, 3: 400, 4: 401, 5: 401}
+
+
 def test_secrets(spark):
     # All credentials are made up for this test.
     key = hashlib.sha256(b"x").hexdigest()
