@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptfeed.analysis import estimates, feed_history, legal_names, price_index, prices, revisions
+from aptfeed.analysis import complexes, estimates, feed_history, legal_names, price_index, prices, revisions
 from aptfeed.analysis.typed_trades import store_typed_trades
 from aptfeed.analysis.typed_trades import typed_trades as typed
 from aptfeed.plans.catalog import END_MONTH
@@ -85,3 +85,8 @@ def feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def cancelled_record_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled deals that had been reported at a record price."""
     return revisions.cancelled_record_trades(tb.feed_responses(spark, folder), tb.region_codes(spark, folder))
+
+
+def apartment_complexes(spark: SparkSession, folder: str) -> DataFrame:
+    """The apartment complex of every name and lot that has trades."""
+    return complexes.apartment_complexes(tb.apt_trades(spark, folder), new_run_dir(spark, "complexes"))

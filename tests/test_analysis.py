@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from aptfeed.analysis import estimates, feed_history, legal_names, prices, queries, revisions
+from aptfeed.analysis import complexes, estimates, feed_history, legal_names, prices, queries, revisions
 from aptfeed.analysis.medians import exact_medians
 from aptfeed.analysis.price_index import quality_adjusted_index
 from aptfeed.analysis.typed_trades import TYPED_TRADES_SQL, typed_trades, unusable_trades
@@ -163,3 +163,34 @@ def test_estimates_are_as_good_as_plain_medians_and_blind_to_later_prices(spark)
     changed = typed.selectExpr("* EXCEPT (price)", "IF(trade_date < '2024-01-01', price, 1L) AS price")
     assert sorted(r.estimate for r in got.collect()) == sorted(r.estimate for r in estimates.estimate_prices(changed, since).collect())
     assert {r.estimate for r in estimates.estimate_prices(typed.where("trade_date >= '2024-01-01'"), since).collect()} == {None}
+
+
+def plain_complexes(listings: list[tuple]) -> dict[tuple, tuple]:
+    """The first listing of each one's complex, found by merging groups one link at a time."""
+    group = {x: x for x in listings}
+    order = lambda x: tuple((v is not None, v or "") for v in x)
+
+    def top(x):
+        while group[x] != x:
+            x = group[x]
+        return x
+
+    known = {}
+    for x in listings:
+        *place, lot, name = x
+        if "".join((place[2] or "").split()):
+            bare = "".join(c.lower() if c.isascii() else c for c in "".join((name or "").split()))
+            for key in [("lot", *place, lot)] * bool("".join((lot or "").split())) + [("name", *place, bare)] * bool(bare):
+                low, high = sorted((top(x), top(known.setdefault(key, x))), key=order)
+                group[high] = low
+    return {x: top(x)[3:] for x in listings}
+
+
+def test_complexes(spark, scratch, small_folder):
+    chain = [("S", "D", "N", str(i // 2), f"N {(i + 1) // 2}") for i in range(60)]
+    odd = [("S", "D", "N", " ", "n59"), ("S", "D", "N", None, None), ("S", "D", "N", "", "Ｎ x"), ("S", "D", "N", "7x", None), ("S", "D", "N", "7x", "q"), ("S", "D", " ", "7x", "q"), ("S", "D", " ", "7x", "r"), ("S", "D", "N", "x", "n 3")]
+    made = spark.createDataFrame(chain + odd + odd, "address_1 string, address_2 string, address_3 string, address_4 string, apt_name string")
+    for number, table in enumerate((made, tb.apt_trades(spark, small_folder))):
+        got = complexes.apartment_complexes(table, f"{scratch}/{number}").collect()
+        assert {tuple(r)[:5]: tuple(r)[6:] for r in got} == plain_complexes([tuple(r)[:5] for r in got])
+        assert sum(r.n_trades for r in got) == table.count()
