@@ -39,6 +39,8 @@ ENDPOINT = "https://trade-feed.example/v1/apt/deals?"
 END_MONTH = "202612"
 # Load time stamped on trades by the ingest queries (UTC).
 LOAD_TIME = "2027-01-01 00:00:00"
+# Responses fetched from then on are merged into the table that earlier ones gave.
+MERGED_SINCE = "2025-01-01 00:00:00"
 
 
 # --- region dimension -------------------------------------------------------
@@ -246,9 +248,11 @@ def q_read_trade_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_upsert_trades_by_request(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the newest good response per request page into a new trade table; rejects are quarantined beside it."""
-    feed, dim = tb.feed_responses(spark, folder), tb.region_codes(spark, folder)
-    return trades.upsert_trades(feed, dim, new_run_dir(spark, "upsert"), at=LOAD_TIME)
+    """Build a trade table from the earlier fetches, then merge the later ones into it, page by page."""
+    feed, dim, run = tb.feed_responses(spark, folder), tb.region_codes(spark, folder), new_run_dir(spark, "upsert")
+    later = F.col("fetched_at") >= F.to_timestamp(F.lit(MERGED_SINCE))
+    first = trades.upsert_trades(feed.where(~later), dim, f"{run}/first", at=LOAD_TIME)
+    return trades.upsert_trades(feed.where(later), dim, f"{run}/merged", existing=first, at=LOAD_TIME)
 
 
 # --- coverage -----------------------------------------------------------------

@@ -151,7 +151,7 @@ def merge_by_request(existing: DataFrame, batch: DataFrame, pages: DataFrame) ->
     Running the merge again with the same batch gives the same table.
     """
     kept = existing.join(pages.select(*PAGE_KEYS).distinct(), PAGE_KEYS, "left_anti")
-    return kept.unionByName(batch.select(*existing.columns))
+    return kept.select(*existing.columns).unionByName(batch.select(*existing.columns))
 
 
 def upsert_trades(
