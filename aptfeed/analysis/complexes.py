@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aptfeed.functions.text import UNICODE_SPACE_CLASS
+from aptfeed.llm.components import connected_components
 from aptfeed.operators.joins import join_with_nulls
 
 PLACE = ["address_1", "address_2", "address_3"]
@@ -22,30 +23,30 @@ def apartment_complexes(trades: DataFrame, folder: str) -> DataFrame:
 
     Listings of a neighbourhood are linked if they share a lot, or a name apart from white space
     and the case of A-Z; a complex is all that links join. Blank lots and names link nothing, nor
-    does a blank neighbourhood. Each listing takes on the first listing that it is linked with, and
-    then what that one has taken on, so even long chains need few rounds. ``folder`` gets a new table a round.
+    does a blank neighbourhood. Names are numbered, and only the numbers of names that meet at a lot
+    are searched for what hangs together, so that listings are moved a fixed number of times.
+    ``folder`` gets the tables ``names`` and ``listings``.
     """
     spark = trades.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    # Listings without a name go by their lot, marked so that it equals no name.
+    lot = F.when(_bare("address_4").isNotNull(), F.col("address_4"))
+    name = F.when(_bare("address_3").isNotNull(), F.coalesce(F.concat(F.lit("name "), _bare("apt_name")), F.concat(F.lit("lot "), lot)))
+    listings = trades.groupBy(*LISTING).agg(F.count(F.lit(1)).alias("n_trades")).withColumn("_name", name)
+    firsts = trades.select(*LISTING, name.alias("_name")).where("_name IS NOT NULL").groupBy(*PLACE, "_name").agg(F.min(F.struct("address_4", "apt_name")).alias("_first"))
+    names = stored(firsts.withColumn("_id", F.monotonically_increasing_id()), "names")
+    listings = stored(join_with_nulls(listings, names.drop("_first"), [*PLACE, "_name"], "left").drop("_name"), "listings")
+
+    at_lots = listings.where(F.col("_id").isNotNull() & lot.isNotNull())
+    met = at_lots.select("_id", F.min("_id").over(Window.partitionBy(*PLACE, "address_4")).alias("_least")).where("_id <> _least")
+    joined = connected_components(met.select(F.col("_id").alias("a"), F.col("_least").alias("b"))).withColumnRenamed("id", "_id")
+    grouped = names.select("_id", "_first").join(joined, "_id", "left").withColumn("component_id", F.coalesce("component_id", "_id"))
+    complexes = grouped.groupBy("component_id").agg(F.min("_first").alias("_first"))
+    heads = grouped.drop("_first").join(complexes, "component_id").select("_id", "_first")
     own = F.struct("address_4", "apt_name")
-    placed = _bare("address_3").isNotNull()
-    listings = trades.groupBy(*LISTING).agg(F.count(F.lit(1)).alias("n_trades"))
-    now = listings.select(
-        "*", F.when(placed & _bare("address_4").isNotNull(), F.col("address_4")).alias("_lot"), F.when(placed, _bare("apt_name")).alias("_name"), own.alias("_first")
-    )
-    number, before = 0, None
-    while True:
-        now.write.parquet(f"{folder}/round-{number}")
-        now = spark.read.schema(now.schema).parquet(f"{folder}/round-{number}")
-        state = now.agg(F.sum(F.xxhash64(*LISTING, "_first").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        number, before = number + 1, state
-        for key in ("_lot", "_name"):
-            least = now.where(F.col(key).isNotNull()).groupBy(*PLACE, key).agg(F.min("_first").alias("_least"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-            now = join_with_nulls(now.withColumn("_key", F.col(key)), least.withColumnRenamed(key, "_key").withColumn("_linked", F.lit(True)), [*PLACE, "_key"], "left")
-            now = now.withColumn("_first", F.when(F.col("_linked"), F.least("_first", "_least")).otherwise(F.col("_first"))).drop("_key", "_least", "_linked")
-        # What the first listing has itself taken on.
-        taken = now.select(*PLACE, own.alias("_of"), F.col("_first").alias("_further")).where("_of <> _further")
-        now = join_with_nulls(now.withColumn("_of", F.col("_first")), taken, [*PLACE, "_of"], "left")
-        now = now.withColumn("_first", F.coalesce("_further", "_first")).drop("_of", "_further")
-    return now.select(*LISTING, "n_trades", F.col("_first.address_4").alias("complex_lot"), F.col("_first.apt_name").alias("complex_name"))
+    found = listings.join(heads, "_id", "left").withColumn("_first", F.coalesce("_first", own))
+    return found.select(*LISTING, "n_trades", F.col("_first.address_4").alias("complex_lot"), F.col("_first.apt_name").alias("complex_name"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import os
+import random
 
 import numpy as np
 import pytest
@@ -194,3 +196,13 @@ def test_complexes(spark, scratch, small_folder):
         got = complexes.apartment_complexes(table, f"{scratch}/{number}").collect()
         assert {tuple(r)[:5]: tuple(r)[6:] for r in got} == plain_complexes([tuple(r)[:5] for r in got])
         assert sum(r.n_trades for r in got) == table.count()
+
+
+def test_complexes_move_listings_equally_often_however_long_their_chains(spark, scratch):
+    for length in (2, 300):
+        shuffled = random.Random(5).sample(range(length), length)  # so that neighbours in the chain aren't so by their lots
+        chain = [("S", "D", "N", f"{shuffled[i]}", f"N {shuffled[j]}") for i in range(length) for j in (i, (i + 1) % length)]
+        made = spark.createDataFrame(chain, "address_1 string, address_2 string, address_3 string, address_4 string, apt_name string")
+        got = complexes.apartment_complexes(made, f"{scratch}/{length}").collect()
+        assert {(r.complex_lot, r.complex_name) for r in got} == {min(x[3:] for x in chain)}
+        assert sorted(os.listdir(f"{scratch}/{length}")) == ["listings", "names"]
