@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aptfeed.functions.text import parse_int, strip_text
+from aptfeed.functions.text import parse_int, stripped_match, strip_text
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EIGHT_DIGITS = r"^[0-9]{8}\z"
@@ -30,9 +30,9 @@ def compose_trade_date(y: Column | str, m: Column | str, d: Column | str) -> Col
     (day 0, 30 February, 2021-02-29) and years outside 1..9999 give null rather
     than an error.
     """
-    yi, mi, di = parse_int(y), parse_int(m), parse_int(d)
-    ts = F.try_make_timestamp_ntz(yi, mi, di, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(yi.between(1, 9999), F.date_format(ts, "yyyyMMdd"))
+    year = stripped_match(y, r"\+?0*([1-9][0-9]{0,3})").try_cast("int")
+    ts = F.try_make_timestamp_ntz(year, parse_int(m), parse_int(d), F.lit(0), F.lit(0), F.lit(0))
+    return F.date_format(ts, "yyyyMMdd")
 
 
 def trade_date_int(s: Column | str) -> Column:

@@ -18,10 +18,11 @@ UNICODE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
     r"\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_SPACE = r"\A" + UNICODE_SPACE_CLASS + r"+|" + UNICODE_SPACE_CLASS + r"+\z"
+# The same characters as text.
+UNICODE_SPACES = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # A base-10 integer as the feed writes one: optional sign, ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+INTEGER = r"[+-]?[0-9]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +35,16 @@ def strip_text(s: Column | str) -> Column:
     ``trim`` only removes ASCII spaces, while feed text carries tabs, line
     breaks and ideographic spaces (U+3000). Null stays null.
     """
-    return F.regexp_replace(_col(s), F.lit(_EDGE_SPACE), F.lit(""))
+    return F.btrim(_col(s), F.lit(UNICODE_SPACES))
+
+
+def stripped_match(s: Column | str, pattern: str) -> Column:
+    """The part of ``pattern`` in brackets if it matches the whole text apart from Unicode whitespace round it, else ``''``.
+
+    One search of the text does it all: Spark repeats the whole expression of a column
+    wherever a filter uses that column.
+    """
+    return F.regexp_extract(_col(s), rf"\A{UNICODE_SPACE_CLASS}*{pattern}{UNICODE_SPACE_CLASS}*\z", 1)
 
 
 def name_token(name: Column | str, idx: int) -> Column:
@@ -74,7 +84,7 @@ def compose_address(state: Column | str, district: Column | str, dong: Column |
 
 def is_integer(s: Column | str) -> Column:
     """Whether text is an integer of any size, apart from Unicode whitespace round it."""
-    return strip_text(s).rlike(INTEGER_TEXT)
+    return stripped_match(s, f"({INTEGER})") != ""
 
 
 def parse_int(s: Column | str, to: str = "int") -> Column:
@@ -83,8 +93,7 @@ def parse_int(s: Column | str, to: str = "int") -> Column:
     Only an optional sign and ASCII digits are accepted, so ``'1.0'``, ``'abc'``
     and ``''`` give null, as does a value that does not fit ``to``.
     """
-    t = strip_text(s)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(to))
+    return stripped_match(s, f"({INTEGER})").try_cast(to)
 
 
 def empty_to_null(s: Column | str) -> Column:

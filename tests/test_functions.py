@@ -37,6 +37,18 @@ def test_trade_dates(spark):
     assert got == ["20200105", "20200229", None, None, None, "20200105", None, None]
 
 
+def test_trade_dates_of_odd_years(spark):
+    rows = [(y, "+1", "\u3000005 ") for y in ("0002020", "+2020", "-2020", "0", "9999", "10000", "7", "20 20", "99999999999", "")]
+    got = one(spark, af.compose_trade_date("y", "m", "d"), rows, "y string, m string, d string")
+    assert got == ["20200105", "20200105", None, None, "99990105", None, "00070105", None, None, None]
+
+
+def test_trade_date_reads_each_part_once():
+    # A filter on the date repeats the whole expression, so one that names a part often is slow.
+    expression = str(af.compose_trade_date("part_y", "part_m", "part_d"))
+    assert [expression.count(p) for p in ("part_y", "part_m", "part_d")] == [1, 1, 1]
+
+
 def test_compose_address_keeps_spaces(spark):
     rows = [("S", " ", "D", "7"), ("S", "X", "", "7"), ("S", "X", "D", None)]
     got = one(spark, af.compose_address("a", "b", "c", "d"), rows, "a string, b string, c string, d string")
