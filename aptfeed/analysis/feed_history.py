@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aptfeed.functions.bounds import coverage_flag, merge_max_date, merge_min_date
 from aptfeed.functions.dates import trade_date_int
+from aptfeed.llm import storage
 from aptfeed.operators.coverage import scan_coverage_frame
 from aptfeed.operators.joins import join_with_nulls
 from aptfeed.operators.requests import months_through
@@ -67,10 +68,11 @@ def _widenings(trades: DataFrame) -> DataFrame:
     """When the first or last trade date of a region name moved, with both dates from then on.
 
     ``trades`` has ``fetched_at``. Bounds run over days first and then within each day, so
-    that no task goes through all fetches of a busy region.
+    that no task goes through all fetches of a busy region. The dates of each fetch are
+    written to the shared work folder first, since both steps need them.
     """
     dated = trades.select(*NAME, "fetched_at", trade_date_int("trade_date").alias("d")).where("d IS NOT NULL")
-    instants = dated.groupBy(*NAME, "fetched_at").agg(F.min("d").alias("lo"), F.max("d").alias("hi")).withColumn("day", F.to_date("fetched_at"))
+    instants = storage.stored(dated.groupBy(*NAME, "fetched_at").agg(F.min("d").alias("lo"), F.max("d").alias("hi")), "fetched-dates").withColumn("day", F.to_date("fetched_at"))
     name = ", ".join(NAME)
     days = instants.groupBy(*NAME, "day").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     earlier = f"OVER (PARTITION BY {name} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -132,6 +132,11 @@ def test_coverage_versions_adjoin_and_widen(spark, small_folder):
     assert all(r.valid_to is None for r in last.values())
 
 
+def test_coverage_history_is_left_with_no_documents_to_parse(spark, small_folder, capsys):
+    queries.coverage_history(spark, small_folder).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_cancelled_records_and_their_followers(spark):
     def deal(day: int, amount: int, cancelled: str = "") -> str:
         return item(d=str(day), amount=str(amount), area="1").replace("</item>", f"{cancelled}</item>")
