@@ -26,10 +26,16 @@ CONTEXT = ["resp_id", "req_code", "deal_ymd"]
 FIELD_OF_TAG = {tag: i for i, (tag, _) in enumerate([*ITEM_TAGS, CANCELLED_TAG])}
 FACTS = "well_formed boolean, has_items_element boolean, total_count string, n_items int"
 BATCH_ITEMS = 20_000  # items that a task gathers before it hands them on
+BATCH_BYTES = "4m"  # of documents that a Python worker gets at a time; with Spark's 64 MB it needs many times that
 # An item's opening tag; the group is filled if the element ends there.
 _OPENING = re.compile(rb"<item(?:\s+[^\s=]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*(/?)>")
 
 
+def _bound_batches(responses: DataFrame) -> None:
+    """Hand Python workers few documents at a time, for the rest of the session, since the caller writes the result."""
+    responses.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _root(body: str | None) -> ElementTree.Element | None:
     """The root element of a well-formed document, else None."""
     try:
@@ -56,6 +62,7 @@ def with_document_checks(responses: DataFrame) -> DataFrame:
     ``has_items_element``, ``total_count`` (``totalCount`` as a bigint, null if absent or not
     a number) and ``n_items``, the item elements (0 unless the response is HTTP 200).
     """
+    _bound_batches(responses)
     # Not deterministic, as far as Spark is told, so that no filter parses a document once more.
     parsed = responses.withColumn("_doc", F.pandas_udf(_facts, FACTS).asNondeterministic()("body"))
     total = strip_text("_doc.total_count")
