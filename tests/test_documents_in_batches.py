@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aptfeed.plans import responses
+from aptfeed.plans import responses, trades
 from tests.feed_rows import body, feed, item, regions
 
 
@@ -30,3 +30,8 @@ ONE = [(1, 11110, "200601", 200, body(item()))]
 def test_request_status(spark, default_batches):
     responses.request_status(feed(spark, ONE), regions(spark, [(11110, "S", "D")]), "200601")
     assert largest_batch(spark) < 6 << 20
+
+
+def test_items(spark, default_batches):
+    trades.extract_item_fields(feed(spark, ONE))
+    assert largest_batch(spark) < 6 << 20
