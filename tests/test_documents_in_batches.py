@@ -35,3 +35,8 @@ def test_request_status(spark, default_batches):
 def test_items(spark, default_batches):
     trades.extract_item_fields(feed(spark, ONE))
     assert largest_batch(spark) < 6 << 20
+
+
+def test_response_outcomes(spark, default_batches):
+    responses.response_outcomes(feed(spark, ONE))
+    assert largest_batch(spark) < 6 << 20
