@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aptfeed.llm.components import connected_components
+from aptfeed.llm.components import links_to_smallest
 from aptfeed.llm.shingles import band_keys, chunks, estimated_jaccard, registers, shingle_sets
 from aptfeed.llm.storage import release, stored
 
@@ -202,22 +202,21 @@ def near_duplicate_groups(
         pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
     )
     links = stored(_confirmed(best.distinct(), full, similarity), "links")
-    groups = connected_components(links)
+    groups = links_to_smallest(links)
     apart = (
         pairs.join(best, ["a", "b"], "left_anti")
         .join(groups.toDF("a", "group_a"), "a", "left")
         .join(groups.toDF("b", "group_b"), "b", "left")
         .where("coalesce(group_a, a) <> coalesce(group_b, b)")
     )
-    joined = stored(links.union(_confirmed(apart, full, similarity)), "links")
-    groups = connected_components(joined)
+    groups = links_to_smallest(groups.union(_confirmed(apart, full, similarity)))
     release(near, more, links)
     left = _pairs_across(common, groups, percent)
     across = stored(_confirmed(left, full, similarity), "links")
     release(common, shingles, left)
     if not across.isEmpty():
-        groups = connected_components(joined.union(across))
-    release(joined, across)
+        groups = links_to_smallest(groups.union(across))
+    release(across)
 
     of_first = first.join(groups.toDF("first", "group"), "first", "left").select(*same, F.coalesce("group", "first").alias("group"))
     return found.select("id", *same).join(of_first, same, "left").select(

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from aptfeed.llm import common_lines, decontaminate, main_text, mixing, near_duplicates, repeated_passages, secrets, similar_vectors
+from aptfeed.llm import common_lines, components, decontaminate, main_text, mixing, near_duplicates, repeated_passages, secrets, similar_vectors
 from aptfeed.llm.components import connected_components
 from aptfeed.llm.mph import PerfectHash
+from aptfeed.llm.storage import stored
 from aptfeed.llm.token_files import read_documents, write_token_files
 from aptfeed.llm.toxicity import fit_toxicity, with_toxicity
 from tests.llm.rows import documents, empty, sentence
@@ -120,6 +121,14 @@ def test_components_of_a_chain(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
 
 
+def test_components_that_are_known_take_no_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, label: written.append(label) or stored(df, label))
+    links = spark.createDataFrame([(i, i % 10) for i in range(10, 60)], "a long, b long")
+    got = by_key(connected_components(links), "id", "component_id")
+    assert got == {i: i % 10 for i in range(60)} and len(written) == 1
+
+
 def test_similar_vectors(spark):
     v = np.random.default_rng(1).standard_normal((6, 16)).tolist()
     close = [x + 0.01 for x in v[0]]
