@@ -62,7 +62,7 @@ class WordEncoder(dict):
         if bare.isalpha():
             ids = self._piece(word)
         elif word[-1:] in (".", ",") and bare[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+            return self[word[:-1]] + self[word[-1]]  # not kept, since both parts are
         else:
             ids = self._whole(word)
         if len(word) <= 64:

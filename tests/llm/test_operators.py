@@ -13,6 +13,7 @@ from aptfeed.llm.components import connected_components
 from aptfeed.llm.mph import PerfectHash
 from aptfeed.llm.storage import stored
 from aptfeed.llm.token_files import read_documents, write_token_files
+from aptfeed.llm.tokens import WordEncoder
 from aptfeed.llm.toxicity import fit_toxicity, with_toxicity
 from tests.llm.rows import documents, empty, sentence
 
@@ -30,6 +31,14 @@ def test_perfect_hash_is_minimal_and_knows_its_keys():
     assert (found.slots(keys + 1)[~np.isin(keys + 1, keys)] == -1).all()
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_words_before_marks_are_kept_once():
+    encoder = WordEncoder(TOKENIZER)
+    ids = encoder.encode("word word, word.")
+    assert ids == encoder.stored(Tokenizer.from_file(TOKENIZER).encode("word word, word.", add_special_tokens=False).ids)
+    assert set(encoder) == {"word", " word", ",", "."}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_token_files_round_trip(spark, scratch):
     docs = documents(spark).union(spark.sql("SELECT CAST(NULL AS BIGINT), 'no key', 's', 'en', 1L"))
