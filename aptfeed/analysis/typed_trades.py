record_price_trades: type trades in one shuffle

Symptom: record_price_trades shuffled far more than it reads: 966 MB written and read for 1.4 million trades (46 MB of input).
Evidence: Typing the trades took two shuffles of all text columns, 194 and 170 MB, one to count equal rows of a load and one to compare loads; a third brought the rows of a complex's day together.
Fix: typed_trades shuffles the trades once, by apartment complex and day. Both groupings lie within that, and so does the one of a complex's days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1449 -> 840 s, shuffle 9.48 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 436 -> 805 MB; at 6 GB of input CPU 5864 -> 3432 s, shuffle 51.22 -> 17.98 GB, spill 11.07 -> 0.00 GB, read 5.54 -> 2.77 GB, longest task 62 -> 34 s, peak JVM execution memory of a task 772 -> 730 MB; with hot keys, at 1 GB of input CPU 1309 -> 757 s, shuffle 9.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 436 -> 805 MB.

@@ -15,6 +15,7 @@ from aptfeed.functions.text import UNICODE_SPACE_CLASS, strip_text
 from aptfeed.schemas import TRADE_COLUMNS, TRADE_VALUE_COLUMNS
 
 NAME_COLUMNS = ["apt_name", "address_1", "address_2", "address_3", "address_4", "address"]
+COMPLEX_DAY = ["apt_name", "address_1", "address_2", "address_3", "trade_date"]
 REPEATS = 1 << 16  # copies of one row that are made from one array
 
 
@@ -51,15 +52,20 @@ def typed_trades(trades: DataFrame) -> DataFrame:
 
     Names and addresses stay as they are. ``built_year``, ``floor`` and ``area`` are null
     where the text is no such number. ``first_loaded`` is the first load that had the trade.
+
+    Trades are shuffled once, by apartment complex and day. Both steps here group within that,
+    and so can later steps; even a complex with very many trades is spread over its days.
     """
-    loads = trades.where(trade_day().isNotNull() & price().isNotNull()).groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # A valid date has one text only, so equal dates are equal texts.
+    usable = trades.withColumn("trade_date", trade_day()).where(F.col("trade_date").isNotNull() & price().isNotNull())
+    loads = usable.repartition(*COMPLEX_DAY).groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     different = loads.groupBy(*TRADE_VALUE_COLUMNS).agg(F.max("_n").alias("_n"), F.min("insert_ymd").alias("first_loaded"))
     typed = different.select(
         *NAME_COLUMNS,
         number("age", "[0-9]{1,9}", "int").alias("built_year"),
         number("floor", "-?[0-9]{1,9}", "int").alias("floor"),
         number("available_space", r"[0-9]+(?:\.[0-9]+)?", "double").alias("area"),
-        trade_day().alias("trade_date"),
+        "trade_date",
         price().alias("price"),
         "first_loaded",
         "_n",

@@ -46,13 +46,23 @@ def trade(load: str, **other) -> tuple:
 def test_copies_count_as_in_the_fullest_load(spark):
     rows = [trade("1")] * 2 + [trade("2")] * 3 + [trade("0"), trade("5", apt_name=None), trade("6", apt_name=None)]
     rows += [trade("1", trade_date="20200230"), trade("1", trade_date="00000101"), trade("1", trade_amount="n/a"), trade("1", trade_amount="1" * 19)]
+    rows += [trade("3", address_1=None, address_4="2", trade_date="00010101")] * 2 + [trade("4", address_1=None, address_4="2", trade_date="00010101")]
     rows += [trade("1", apt_name="B", age="　 1,999", floor=" -2\t", available_space="84.", trade_amount=" 0012 ")]
     table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRADE_COLUMNS))
     got = [(r.apt_name, r.first_loaded, r.built_year, r.floor, r.area, r.price) for r in typed_trades(table).collect()]
-    assert sorted(got, key=str) == sorted([("A", "0", 1999, 3, 84.5, 1000)] * 3 + [(None, "5", 1999, 3, 84.5, 1000), ("B", "1", None, -2, None, 12)], key=str)
+    assert sorted(got, key=str) == sorted([("A", "0", 1999, 3, 84.5, 1000)] * 3 + [(None, "5", 1999, 3, 84.5, 1000), *[("A", "3", 1999, 3, 84.5, 1000)] * 2, ("B", "1", None, -2, None, 12)], key=str)
     assert sorted(r.reason for r in unusable_trades(table).collect()) == ["bad_date"] * 2 + ["bad_price"] * 2
 
 
+def shuffles(df) -> int:
+    """How many shuffles the plan of ``df`` writes."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_trades_are_typed_in_one_shuffle(spark, small_folder):
+    assert shuffles(typed_trades(tb.apt_trades(spark, small_folder))) == 1
+
+
 def test_medians_of_large_and_small_groups(spark):
     rng = np.random.default_rng(1)
     groups = {None: [0.0, 0.0, 5.0], "one": [2.5], "even": [0.0, 1e300], "many": np.round(rng.lognormal(5, 2, 3000), 1).tolist(), "same": [7.0] * 50}
