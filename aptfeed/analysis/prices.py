record_price_trades: share one shuffle of the trades

Symptom: record_price_trades read and shuffled the whole trade table twice, once for the trades and once for the best price of each day.
Evidence: Both sides of its join began alike except that the optimizer left out null prices and areas on one side only, so Spark couldn't reuse the shuffle: 176 MB were written twice.
Fix: Null prices and areas, which never make a record, are left out before the two sides part. The price per m² is worked out after the join, not carried through it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1449 -> 840 s, shuffle 9.48 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 436 -> 805 MB; at 6 GB of input CPU 5864 -> 3432 s, shuffle 51.22 -> 17.98 GB, spill 11.07 -> 0.00 GB, read 5.54 -> 2.77 GB, longest task 62 -> 34 s, peak JVM execution memory of a task 772 -> 730 MB; with hot keys, at 1 GB of input CPU 1309 -> 757 s, shuffle 9.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 436 -> 805 MB.

@@ -50,13 +50,16 @@ def record_price_trades(typed: DataFrame) -> DataFrame:
 
     Trades of one day aren't compared with each other, and the first day has no record.
     """
-    sold = typed.where("apt_name IS NOT NULL AND area > 0").select(*COMPLEX, "trade_date", "area", "floor", "price", F.expr(UNIT_PRICE).alias("unit_price"))
+    # The join leaves out null prices and areas on its side. Leaving them out on both makes the
+    # two sides begin alike, so that they share one shuffle of the trades.
+    priced = typed.where("apt_name IS NOT NULL AND price IS NOT NULL AND area IS NOT NULL AND area > 0")
+    sold = priced.select(*COMPLEX, "trade_date", "area", "floor", "price")
     # A complex has at most one row a day here, so its window stays small.
-    days = sold.groupBy(*COMPLEX, "trade_date").agg(F.max("unit_price").alias("_best"))
+    days = sold.groupBy(*COMPLEX, "trade_date").agg(F.max(F.expr(UNIT_PRICE)).alias("_best"))
     over = f"PARTITION BY {', '.join(COMPLEX)} ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     days = days.withColumn("previous_record", F.expr(f"max(_best) OVER ({over})")).where("_best > previous_record")
     records = join_with_nulls(sold, days.drop("_best"), [*COMPLEX, "trade_date"])
-    return records.where("unit_price > previous_record")
+    return records.select(*sold.columns, F.expr(UNIT_PRICE).alias("unit_price"), "previous_record").where("unit_price > previous_record")
 
 
 RECORD_PRICE_TRADES_SQL = f"""

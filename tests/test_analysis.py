@@ -63,6 +63,26 @@ def test_trades_are_typed_in_one_shuffle(spark, small_folder):
     assert shuffles(typed_trades(tb.apt_trades(spark, small_folder))) == 1
 
 
+def test_records_shuffle_the_trades_once(spark, small_folder):
+    records = prices.record_price_trades(typed_trades(tb.apt_trades(spark, small_folder)))
+    records.collect()
+    assert "ReusedExchange" in records._jdf.queryExecution().executedPlan().toString()
+
+
+COMPLEX_TRADES = "apt_name string, address_1 string, address_2 string, address_3 string, trade_date date, area double, floor int, price bigint"
+
+
+def test_records_of_complexes_with_odd_rows(spark):
+    def sold(day: int, price: int | None, area: float | None = 1.0, name: str | None = "A", dong: str | None = None) -> tuple:
+        return name, "S", None, dong, dt.date(2020, 1, day), area, None, price
+
+    rows = [sold(1, 5), sold(1, 9), sold(2, None), sold(2, 9), sold(3, 10), sold(3, 12), sold(3, 12), sold(4, 11), sold(5, 99, None), sold(5, 99, 0.0), sold(6, 26, 2.0)]
+    rows += [sold(1, None, dong="N"), sold(2, 1, dong="N"), sold(3, 2, dong="N"), sold(1, 1, name=None), sold(2, 2, name=None)]
+    found = prices.record_price_trades(spark.createDataFrame(rows, COMPLEX_TRADES)).collect()
+    got = sorted((r.address_3 or "", r.trade_date.day, r.unit_price, r.previous_record) for r in found)
+    assert got == [("", 3, 10.0, 9.0), ("", 3, 12.0, 9.0), ("", 3, 12.0, 9.0), ("", 6, 13.0, 12.0), ("N", 3, 2.0, 1.0)]
+
+
 def test_medians_of_large_and_small_groups(spark):
     rng = np.random.default_rng(1)
     groups = {None: [0.0, 0.0, 5.0], "one": [2.5], "even": [0.0, 1e300], "many": np.round(rng.lognormal(5, 2, 3000), 1).tolist(), "same": [7.0] * 50}
