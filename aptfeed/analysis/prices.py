recent_price_gaps: shuffle each trade for two years without derived columns

Symptom: recent_price_gaps shuffled far more than it reads: 640 MB written and read for 1.4 million trades (46 MB of input), in four shuffles.
Evidence: Typing the trades and counting equal ones took three shuffles (194, 170 and 82 MB), and 195 MB went into the last one, which holds each trade for two years, along with its price per m² and day number.
Fix: Counting equal trades reuses the one shuffle in which trades are typed by now. The price per m² and the day number are worked out after the last shuffle, from columns that it carries anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 759 s, shuffle 6.45 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 436 -> 839 MB; at 6 GB of input CPU 10462 -> 9898 s, shuffle 36.10 -> 20.43 GB, spill 5.54 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1231 -> 1049 s, shuffle 6.37 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 436 -> 872 MB.

@@ -75,12 +75,14 @@ def recent_price_gaps(typed: DataFrame) -> DataFrame:
 
     Trades of one day aren't compared with each other, and trades without any before them give
     nothing. A complex is gone through year by year, each with the year before it, so even one with
-    very many trades is split; equal trades are one row until the end.
+    very many trades is split; equal trades are one row until the end. Every row is shuffled for
+    two years, so columns that follow from others are added only after that.
     """
     values = [*COMPLEX, "trade_date", "area", "floor", "price"]
-    sold = typed.where("apt_name IS NOT NULL AND area > 0").groupBy(*values).agg(F.count(F.lit(1)).alias("_n")).withColumn("unit_price", F.expr(UNIT_PRICE))
+    sold = typed.where("apt_name IS NOT NULL AND area > 0").groupBy(*values).agg(F.count(F.lit(1)).alias("_n"))
     year = F.year("trade_date")
-    rows = sold.withColumn("_year", F.explode(F.array(year, year + 1))).withColumn("_day", F.unix_date("trade_date"))
+    rows = sold.withColumn("_year", F.explode(F.array(year, year + 1))).repartition(*COMPLEX, "_year")
+    rows = rows.withColumn("unit_price", F.expr(UNIT_PRICE)).withColumn("_day", F.unix_date("trade_date"))
     over = f"OVER (PARTITION BY {', '.join(COMPLEX)}, _year ORDER BY _day RANGE BETWEEN 365 PRECEDING AND 1 PRECEDING)"
     compared = rows.withColumn("n_recent", F.expr(f"sum(_n) {over}")).withColumn("typical_price", F.expr(f"percentile(unit_price, 0.5D, _n) {over}"))
     compared = compared.where((F.col("_year") == year) & (F.col("n_recent") > 0))

@@ -83,6 +83,25 @@ def test_records_of_complexes_with_odd_rows(spark):
     assert got == [("", 3, 10.0, 9.0), ("", 3, 12.0, 9.0), ("", 3, 12.0, 9.0), ("", 6, 13.0, 12.0), ("N", 3, 2.0, 1.0)]
 
 
+def test_gaps_shuffle_trades_twice_and_without_their_unit_prices(spark, small_folder):
+    gaps = prices.recent_price_gaps(typed_trades(tb.apt_trades(spark, small_folder)))
+    assert shuffles(gaps) == 2
+    shuffled = gaps._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)[1]
+    assert "unit_price" not in shuffled and "_day" not in shuffled
+
+
+def test_gaps_of_complexes_with_odd_rows(spark):
+    def sold(day: dt.date, price: int | None, area: float | None = 1.0, name: str | None = "A", dong: str | None = None) -> tuple:
+        return name, "S", None, dong, day, area, None, price
+
+    first, year_later, too_late = dt.date(2020, 3, 1), dt.date(2021, 3, 1), dt.date(2022, 3, 2)
+    rows = [sold(first, 4), sold(first, 4), sold(first, 10), sold(first, 7, None), sold(first, 7, 0.0), sold(year_later, 8), sold(year_later, 8), sold(too_late, 9)]
+    rows += [sold(first, 0, dong="N"), sold(year_later, 3, dong="N"), sold(first, 1, name=None), sold(year_later, 1, name=None)]
+    found = prices.recent_price_gaps(spark.createDataFrame(rows, COMPLEX_TRADES)).collect()
+    got = sorted((r.address_3 or "", r.trade_date, r.unit_price, r.n_recent, r.typical_price, r.price_ratio) for r in found)
+    assert got == [("", year_later, 8.0, 3, 4.0, 2.0)] * 2 + [("N", year_later, 3.0, 1, 0.0, None)]
+
+
 def test_medians_of_large_and_small_groups(spark):
     rng = np.random.default_rng(1)
     groups = {None: [0.0, 0.0, 5.0], "one": [2.5], "even": [0.0, 1e300], "many": np.round(rng.lognormal(5, 2, 3000), 1).tolist(), "same": [7.0] * 50}
